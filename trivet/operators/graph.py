@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trivet.functions.edges import edge_tokens, parse_vertex_id
+from trivet.session import materialize
 
 
 # ---------------------------------------------------------------- parsing
@@ -26,24 +27,27 @@ def classify_edge_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     Adds ``src``, ``dst`` (null unless accepted) and ``reason``: null for an
     accepted line, ``too_few_tokens`` for a line with exactly one token and
     ``not_integer`` otherwise.  Lines without any token are dropped.
+
+    The tokens are computed inside a generator, so later filters on ``src``
+    or ``dst`` run on the parsed values instead of being pushed down as
+    copies of the whole parsing expression.
     """
     toks = edge_tokens(F.col(line_col))
-    tokenised = lines.withColumn("_toks", toks)
-    first = parse_vertex_id(F.get(F.col("_toks"), 0))
-    second = parse_vertex_id(F.get(F.col("_toks"), 1))
-    n = F.size("_toks")
-    return (
-        tokenised.where(n > 0)
-        .withColumn("src", first)
-        .withColumn("dst", second)
-        .withColumn(
-            "reason",
-            F.when(n == 1, F.lit("too_few_tokens"))
-            .when(F.col("src").isNull() | F.col("dst").isNull(), F.lit("not_integer")),
-        )
-        .withColumn("src", F.when(F.col("reason").isNull(), F.col("src")))
-        .withColumn("dst", F.when(F.col("reason").isNull(), F.col("dst")))
-        .drop("_toks")
+    parsed = F.struct(
+        F.size(toks).alias("_n"),
+        parse_vertex_id(F.get(toks, 0)).alias("_a"),
+        parse_vertex_id(F.get(toks, 1)).alias("_b"),
+    )
+    tokenised = lines.select(*lines.columns, F.inline(F.array(parsed)))
+    n = F.col("_n")
+    reason = F.when(n == 1, F.lit("too_few_tokens")).when(
+        F.col("_a").isNull() | F.col("_b").isNull(), F.lit("not_integer")
+    )
+    return tokenised.where(n > 0).select(
+        *lines.columns,
+        F.when(reason.isNull(), F.col("_a")).alias("src"),
+        F.when(reason.isNull(), F.col("_b")).alias("dst"),
+        reason.alias("reason"),
     )
 
 
@@ -134,9 +138,8 @@ def wedges(oriented: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- triangles
 
-def degree_oriented(edges: DataFrame) -> DataFrame:
-    """Undirected edges oriented from lower to higher ``(degree, id)`` rank, as ``(u, v)``."""
-    und = orient_edges(edges)
+def _rank_orient(und: DataFrame) -> DataFrame:
+    """Orient distinct undirected pairs ``(src < dst)`` from lower to higher ``(degree, id)`` rank."""
     ends = und.select(F.col("src").alias("x")).unionByName(und.select(F.col("dst").alias("x")))
     deg = ends.groupBy("x").agg(F.count(F.lit(1)).alias("d"))
     e = (
@@ -150,34 +153,72 @@ def degree_oriented(edges: DataFrame) -> DataFrame:
     )
 
 
-def _closing_vertices(edges: DataFrame) -> DataFrame:
-    """``(u, v, common)``: for each rank-oriented edge, the out-neighbours shared by both ends.
+def degree_oriented(edges: DataFrame) -> DataFrame:
+    """Undirected edges oriented from lower to higher ``(degree, id)`` rank, as ``(u, v)``."""
+    return _rank_orient(orient_edges(edges))
+
+
+class TriangleInputs:
+    """The distinct undirected edges and their rank orientation, each computed once.
 
-    Every triangle appears exactly once, at its two lowest-ranked vertices.
+    Both feed several branches (degree counts, joins, adjacency lists), so
+    they are materialized to the checkpoint folder: the edge input is parsed
+    once, and later stages read the written copies in parallel splits.
     """
-    oriented = degree_oriented(edges)
-    out = oriented.groupBy("u").agg(F.collect_list("v").alias("out_u"))
-    out_v = out.select(F.col("u").alias("v"), F.col("out_u").alias("out_v"))
-    return (
-        oriented.join(out, "u")
-        .join(out_v, "v")
-        .select("u", "v", F.array_intersect("out_u", "out_v").alias("common"))
-    )
+
+    def __init__(self, edges: DataFrame):
+        self.undirected = materialize(orient_edges(edges))
+        self.oriented = materialize(_rank_orient(self.undirected))
+
+    def closing(self) -> DataFrame:
+        """``(u, v, common)``: for each rank-oriented edge, the out-neighbours shared by both ends.
+
+        Every triangle appears exactly once, at its two lowest-ranked vertices.
+        Out-lists hold O(sqrt(m)) ids at most, whatever the largest degree.
+        """
+        out = self.oriented.groupBy("u").agg(F.collect_list("v").alias("out_u"))
+        out_v = out.select(F.col("u").alias("v"), F.col("out_u").alias("out_v"))
+        return (
+            self.oriented.join(out, "u")
+            .join(out_v, "v")
+            .select("u", "v", F.array_intersect("out_u", "out_v").alias("common"))
+        )
+
+    def triangles(self) -> DataFrame:
+        """Every triangle once, as ``(a, b, c)`` with ``a < b < c``."""
+        closing = self.closing().where(F.size("common") > 0)
+        tri = closing.select("u", "v", F.explode("common").alias("w"))
+        s = F.array_sort(F.array("u", "v", "w"))
+        return tri.select(s[0].alias("a"), s[1].alias("b"), s[2].alias("c"))
+
+    def count(self) -> DataFrame:
+        """One row ``triangles`` (0 when none), summing list intersections without expanding them."""
+        return self.closing().agg(F.coalesce(F.sum(F.size("common")), F.lit(0)).cast("bigint").alias("triangles"))
+
+    def degrees(self) -> DataFrame:
+        """Distinct neighbours of every vertex with at least one neighbour other than itself."""
+        ends = self.undirected.select(F.col("src").alias("vertex")).unionByName(
+            self.undirected.select(F.col("dst").alias("vertex"))
+        )
+        return ends.groupBy("vertex").agg(F.count(F.lit(1)).alias("degree"))
+
+    def per_vertex(self) -> DataFrame:
+        """``(vertex, degree, triangles)`` for every vertex with a neighbour."""
+        members = self.triangles().select(F.explode(F.array("a", "b", "c")).alias("vertex"))
+        counts = members.groupBy("vertex").agg(F.count(F.lit(1)).alias("triangles"))
+        return self.degrees().join(counts, "vertex", "left").select(
+            "vertex", "degree", F.coalesce("triangles", F.lit(0)).cast("bigint").alias("triangles")
+        )
 
 
 def triangles(edges: DataFrame) -> DataFrame:
     """Every triangle once, as ``(a, b, c)`` with ``a < b < c``."""
-    closing = _closing_vertices(edges).where(F.size("common") > 0)
-    tri = closing.select("u", "v", F.explode("common").alias("w"))
-    s = F.array_sort(F.array("u", "v", "w"))
-    return tri.select(s[0].alias("a"), s[1].alias("b"), s[2].alias("c"))
+    return TriangleInputs(edges).triangles()
 
 
 def triangle_count(edges: DataFrame) -> DataFrame:
     """Exactly one row ``triangles``: the number of triangles (0 when none)."""
-    return _closing_vertices(edges).agg(
-        F.coalesce(F.sum(F.size("common")), F.lit(0)).cast("bigint").alias("triangles")
-    )
+    return TriangleInputs(edges).count()
 
 
 def triangles_per_apex(tris: DataFrame) -> DataFrame:
@@ -187,37 +228,31 @@ def triangles_per_apex(tris: DataFrame) -> DataFrame:
 
 def triangles_per_vertex(edges: DataFrame) -> DataFrame:
     """For every vertex with a neighbour other than itself, the triangles containing it."""
-    tri = triangles(edges)
-    members = tri.select(F.explode(F.array("a", "b", "c")).alias("vertex"))
-    counts = members.groupBy("vertex").agg(F.count(F.lit(1)).alias("triangles"))
-    verts = vertex_degrees(edges).where(F.col("degree") > 0).select("vertex")
-    return verts.join(counts, "vertex", "left").select(
-        "vertex", F.coalesce("triangles", F.lit(0)).cast("bigint").alias("triangles")
-    )
+    return TriangleInputs(edges).per_vertex().select("vertex", "triangles")
 
 
 def local_clustering_coefficient(edges: DataFrame) -> DataFrame:
     """Degree, triangles and the share of neighbour pairs that are joined, per vertex."""
-    deg = vertex_degrees(edges).where(F.col("degree") > 0)
-    tri = triangles(edges)
-    counts = tri.select(F.explode(F.array("a", "b", "c")).alias("vertex")).groupBy("vertex").agg(
-        F.count(F.lit(1)).alias("triangles")
-    )
     d = F.col("degree")
-    return deg.join(counts, "vertex", "left").select(
+    return TriangleInputs(edges).per_vertex().select(
         "vertex",
         "degree",
-        F.coalesce("triangles", F.lit(0)).cast("bigint").alias("triangles"),
-        F.when(d >= 2, (F.lit(2.0) * F.coalesce("triangles", F.lit(0))) / (d * (d - 1))).alias("coefficient"),
+        "triangles",
+        F.when(d >= 2, (F.lit(2.0) * F.col("triangles")) / (d * (d - 1))).alias("coefficient"),
     )
 
 
 def global_clustering_coefficient(edges: DataFrame) -> DataFrame:
     """Triangles, connected triples and transitivity ``3T / triples`` in one row."""
-    triples = vertex_degrees(edges).agg(
+    inputs = TriangleInputs(edges)
+    triples = inputs.degrees().agg(
         F.coalesce(F.sum(F.col("degree") * (F.col("degree") - 1) / 2), F.lit(0)).cast("bigint").alias("connected_triples")
     )
-    return triangle_count(edges).crossJoin(triples).select(
+    both = inputs.count().select("triangles", F.lit(None).cast("bigint").alias("connected_triples")).unionByName(
+        triples.select(F.lit(None).cast("bigint").alias("triangles"), "connected_triples")
+    )
+    one = both.agg(F.max("triangles").alias("triangles"), F.max("connected_triples").alias("connected_triples"))
+    return one.select(
         "triangles",
         "connected_triples",
         F.when(F.col("connected_triples") > 0, F.lit(3.0) * F.col("triangles") / F.col("connected_triples")).alias(
@@ -226,7 +261,7 @@ def global_clustering_coefficient(edges: DataFrame) -> DataFrame:
     )
 
 
-def approx_triangle_count(edges: DataFrame, keep: float = 0.5, seed: int = 17) -> DataFrame:
+def approx_triangle_count(edges: DataFrame, keep: float = 0.6, seed: int = 17) -> DataFrame:
     """Estimate the triangle count from a hash sample of the edges (DOULION).
 
     Each undirected edge is kept when a seeded hash of its ends falls below

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC instants, adaptive execution (partition
 # coalescing, skew-join splitting) and Arrow for the few pandas paths.
@@ -33,25 +33,39 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder named by ``spark.checkpoint.dir``, registered for ``DataFrame.checkpoint``.
 
     On a cluster this setting must point at storage every executor can reach.
     Only a local-mode session without the setting gets a fresh folder of its own.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if configured:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(configured)
         return configured
-    current = spark.sparkContext.getCheckpointDir()
+    current = sc.getCheckpointDir()
     if current:
-        return current.rsplit("/", 1)[0] if "/" in current.rstrip("/") else current
-    if not spark.sparkContext.master.startswith("local"):
+        return current.rstrip("/").rsplit("/", 1)[0]
+    if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs on a cluster")
     folder = tempfile.mkdtemp(prefix="trivet-")
     spark.conf.set("spark.checkpoint.dir", folder)
-    spark.sparkContext.setCheckpointDir(folder)
+    sc.setCheckpointDir(folder)
     return folder
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the checkpoint folder now and continue from the written copy.
+
+    Used where one intermediate result feeds several branches of a plan: it is
+    computed once, later stages read it back in parallel splits, and the
+    lineage is cut, so a lost executor does not replay the whole upstream plan.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def new_output_dir(spark: SparkSession, name: str) -> str:
     """A fresh, never-reused folder for one run of a job, under the checkpoint root."""
     root = checkpoint_root(spark)

@@ -199,3 +199,12 @@ t AS (SELECT event_id, lpad(lower(to_hex(epoch_us(since) * 10 + 1221929280000000
 SELECT event_id, substr(h, 8, 8) || '-' || substr(h, 4, 4) || '-1' || substr(h, 1, 3) || '-8000-'
        || lpad(lower(to_hex(event_id)), 12, '0') AS time_uuid FROM t
 """
+
+SOCIAL_FEED_COUNTS_SQL = f"""
+SELECT 'users' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM ({FEED_ACCOUNTS_SQL})
+UNION ALL SELECT 'friends', count(*) FROM ({FEED_FRIENDS_SQL})
+UNION ALL SELECT 'followers', count(*) FROM ({FEED_FOLLOWERS_SQL})
+UNION ALL SELECT 'tweets', count(*) FROM ({FEED_TWEETS_SQL})
+UNION ALL SELECT 'userline', count(*) FROM ({FEED_USERLINE_SQL})
+UNION ALL SELECT 'timeline', count(*) FROM ({FEED_TIMELINE_SQL})
+"""

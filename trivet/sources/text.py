@@ -18,7 +18,7 @@ def read_edge_text(spark: SparkSession, paths: str | list[str], line_numbers: bo
         return spark.read.text(paths).select(
             F.input_file_name().alias("file"), F.lit(None).cast("bigint").alias("line_no"), F.col("value").alias("line")
         )
-    whole = spark.read.option("wholetext", "true").text(paths).select(
+    whole = spark.read.text(paths, wholetext=True).select(
         F.input_file_name().alias("file"), F.split(F.col("value"), "\n").alias("lines")
     )
     numbered = whole.select("file", F.posexplode("lines").alias("pos", "line"))

@@ -141,3 +141,18 @@ def test_clustering_order_newest_first_and_limit(spark):
     ranked = fd.clustering_order(tl, ["username"], fd.feed_order())
     assert rows(ranked, "username", "rank", "tweet_id") == [("r", 1, "a"), ("r", 2, "c"), ("r", 3, "b"), ("s", 1, "d")]
     assert fd.clustering_order(tl, ["username"], fd.feed_order(), limit=1).count() == 2
+
+
+def test_rank_within_matches_window_with_a_hot_group(spark):
+    import random
+
+    from pyspark.sql import Window
+
+    from trivet.operators.ranking import rank_within
+
+    rng = random.Random(2)
+    data = [("hot" if rng.random() < 0.4 else f"g{rng.randrange(30)}", rng.randrange(1000), i) for i in range(3000)]
+    df = spark.createDataFrame(data, "g string, v int, id int")
+    order = [F.desc("v"), F.asc("id")]
+    expected = df.withColumn("rank", F.row_number().over(Window.partitionBy("g").orderBy(*order)))
+    assert rows(rank_within(df, ["g"], order, partitions=7)) == rows(expected)

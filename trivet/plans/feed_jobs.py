@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from trivet.functions.timeuuid import timeuuid_ticks
 from trivet.operators import feed as fd
+from trivet.operators.ranking import rank_within
 from trivet.session import new_output_dir
 from trivet.sources.keyed import write_keyed
 from trivet.sources.tables import read_table
@@ -58,7 +59,7 @@ def feed_user_posts(spark: SparkSession, root: str, author: str = "celeb_nova")
 def feed_user_timeline(spark: SparkSession, root: str, reader: str = "celeb_nova") -> DataFrame:
     """One reader's timeline, newest first, with its rank."""
     line = feed_timeline(spark, root).where(F.col("username") == F.lit(reader))
-    ranked = fd.clustering_order(line, ["username"], fd.feed_order())
+    ranked = rank_within(line, ["username"], fd.feed_order())
     return ranked.select("username", "time", "tweet_id", "rank")
 
 
@@ -95,7 +96,7 @@ def follow_timeuuids(spark: SparkSession, root: str) -> DataFrame:
 
 def follow_lists_ordered(spark: SparkSession, root: str) -> DataFrame:
     """Follow lists ranked by friend name."""
-    ranked = fd.clustering_order(feed_friends(spark, root), ["username"], [F.asc("friend")])
+    ranked = rank_within(feed_friends(spark, root), ["username"], [F.asc("friend")])
     return ranked.select("username", "friend", "since", "rank")
 
 

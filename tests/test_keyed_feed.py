@@ -156,3 +156,19 @@ def test_rank_within_matches_window_with_a_hot_group(spark):
     order = [F.desc("v"), F.asc("id")]
     expected = df.withColumn("rank", F.row_number().over(Window.partitionBy("g").orderBy(*order)))
     assert rows(rank_within(df, ["g"], order, partitions=7)) == rows(expected)
+
+
+def test_fan_out_splits_popular_authors(spark):
+    followers = spark.createDataFrame(
+        [("star", f"f{i}", None) for i in range(50)] + [("solo", "f1", None), ("star", "star", None)],
+        "username string, follower string, since timestamp",
+    )
+    posts = spark.createDataFrame(
+        [("star", "00000000-0000-11ee-8000-000000000000", "p1"), ("star", "00000001-0000-11ee-8000-000000000000", "p2"),
+         ("solo", "00000002-0000-11ee-8000-000000000000", "p3")],
+        "username string, time string, tweet_id string",
+    )
+    plain = fd.fan_out(posts, followers)
+    split = fd.fan_out(posts, followers, split=7)
+    assert rows(split) == rows(plain)
+    assert split.count() == 2 * 51 + 2

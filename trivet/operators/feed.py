@@ -47,21 +47,51 @@ def userline_table(posts: DataFrame) -> DataFrame:
     return distinct_posts(posts).select("username", F.lower("time").alias("time"), "tweet_id")
 
 
-def fan_out(userline: DataFrame, followers: DataFrame) -> DataFrame:
+# Followers one task fans a single post out to before the author is split.
+FAN_OUT_SPLIT = 2_000_000
+
+
+def fan_out(userline: DataFrame, followers: DataFrame, split: int = FAN_OUT_SPLIT) -> DataFrame:
     """One timeline row for the author and one for every other follower of the author.
 
-    A plain equi-join on the author, so a celebrity's follower list is spread
-    over tasks (adaptive execution splits a skewed author partition) instead
-    of being gathered into one array.  Self-follows are excluded from the
-    join side because the author's own row comes from the union.
+    ``userline`` holds ``(username, time, tweet_id)`` and may carry more post
+    columns (such as decoded ticks), which are copied to every reader's row.
+    The fan-out is an equi-join on the author, never a per-author array.
+    Authors with more than ``split`` followers are split: their posts are
+    replicated over ``ceil(followers / split)`` salt values and their
+    followers spread over the same values by a hash, so a celebrity's rows are
+    produced by many tasks.  The list of split authors has at most
+    ``followers / split`` rows, which bounds the broadcast of it.
+    Self-follows are excluded from the join side because the author's own row
+    comes from the union.
     """
     others = followers.where(F.col("follower") != F.col("username")).select(
-        F.col("username").alias("author"), "follower"
+        F.col("username").alias("_author"), F.col("follower").alias("_reader")
+    )
+    hot = (
+        others.groupBy("_author")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") > split)
+        .select("_author", F.ceil(F.col("_n") / F.lit(split)).cast("int").alias("_splits"))
+    )
+    splits = F.coalesce(F.col("_splits"), F.lit(1))
+    salted_readers = others.join(F.broadcast(hot), "_author", "left").select(
+        "_author", "_reader", F.pmod(F.xxhash64("_reader"), splits).cast("int").alias("_salt")
     )
-    fanned = userline.join(others, userline["username"] == others["author"]).select(
-        F.col("follower").alias("username"), "time", "tweet_id"
+    post_cols = [c for c in userline.columns if c != "username"]
+    posts = userline.select(F.col("username").alias("_author"), *post_cols)
+    salted_posts = posts.join(F.broadcast(hot), "_author", "left").select(
+        "_author", *post_cols, F.explode(F.sequence(F.lit(0), splits - 1)).alias("_salt")
     )
-    return userline.select("username", "time", "tweet_id").unionByName(fanned)
+    fanned = salted_posts.join(salted_readers, ["_author", "_salt"]).select(
+        F.col("_reader").alias("username"), *post_cols
+    )
+    return userline.select("username", *post_cols).unionByName(fanned)
+
+
+def with_ticks(line: DataFrame, ticks: str = "ticks") -> DataFrame:
+    """Adds the time UUID's 60-bit timestamp (decode once per post, before fanning out)."""
+    return line.withColumn(ticks, timeuuid_ticks(F.col("time")))
 
 
 def resolve_posts(line: DataFrame, tweets: DataFrame) -> DataFrame:
@@ -70,9 +100,14 @@ def resolve_posts(line: DataFrame, tweets: DataFrame) -> DataFrame:
     return line.join(t, "tweet_id").select("username", "time", "tweet_id", "author", "body")
 
 
-def feed_order():
-    """Newest first by the time UUID's instant, then larger time text, then smaller tweet id."""
-    return [F.desc(timeuuid_ticks(F.col("time"))), F.desc(F.lower(F.col("time"))), F.asc(F.col("tweet_id"))]
+def feed_order(ticks: str | None = None):
+    """Newest first by the time UUID's instant, then larger time text, then smaller tweet id.
+
+    Pass the name of a ticks column (see :func:`with_ticks`) to sort on the
+    decoded number instead of decoding per row.
+    """
+    instant = F.col(ticks) if ticks else timeuuid_ticks(F.col("time"))
+    return [F.desc(instant), F.desc(F.lower(F.col("time"))), F.asc(F.col("tweet_id"))]
 
 
 def clustering_order(df: DataFrame, partition_key: list[str], order, limit: int | None = None, rank: str = "rank") -> DataFrame:

@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trivet.functions.timeuuid import timeuuid_ticks
 from trivet.operators import feed as fd
 from trivet.operators.ranking import rank_within
-from trivet.session import new_output_dir
+from trivet.session import materialize, new_output_dir
 from trivet.sources.keyed import write_keyed
 from trivet.sources.tables import read_table
 
@@ -51,6 +50,11 @@ def feed_timeline(spark: SparkSession, root: str) -> DataFrame:
     return fd.fan_out(fd.userline_table(_posts(spark, root)), fd.followers_table(_pairs(spark, root)))
 
 
+def _timeline_with_ticks(spark: SparkSession, root: str) -> DataFrame:
+    userline = fd.with_ticks(fd.userline_table(_posts(spark, root)))
+    return fd.fan_out(userline, fd.followers_table(_pairs(spark, root)))
+
+
 def feed_user_posts(spark: SparkSession, root: str, author: str = "celeb_nova") -> DataFrame:
     """Posts of one author."""
     return fd.tweets_table(_posts(spark, root).where(F.col("username") == F.lit(author)))
@@ -58,14 +62,14 @@ def feed_user_posts(spark: SparkSession, root: str, author: str = "celeb_nova")
 
 def feed_user_timeline(spark: SparkSession, root: str, reader: str = "celeb_nova") -> DataFrame:
     """One reader's timeline, newest first, with its rank."""
-    line = feed_timeline(spark, root).where(F.col("username") == F.lit(reader))
-    ranked = rank_within(line, ["username"], fd.feed_order())
+    line = _timeline_with_ticks(spark, root).where(F.col("username") == F.lit(reader))
+    ranked = rank_within(line, ["username"], fd.feed_order("ticks"))
     return ranked.select("username", "time", "tweet_id", "rank")
 
 
 def feed_timeline_top20(spark: SparkSession, root: str) -> DataFrame:
     """The 20 newest entries of every reader's timeline."""
-    ranked = fd.clustering_order(feed_timeline(spark, root), ["username"], fd.feed_order(), limit=20)
+    ranked = fd.clustering_order(_timeline_with_ticks(spark, root), ["username"], fd.feed_order("ticks"), limit=20)
     return ranked.select("username", "rank", "time", "tweet_id")
 
 
@@ -103,11 +107,12 @@ def follow_lists_ordered(spark: SparkSession, root: str) -> DataFrame:
 def social_feed_job(spark: SparkSession, root: str) -> DataFrame:
     """Build and write the six feed tables; returns each table's written row count."""
     out = new_output_dir(spark, "feed")
-    posts = _posts(spark, root)
-    pairs = _pairs(spark, root)
-    userline = fd.userline_table(posts)
+    # Distinct posts and follow pairs each feed three tables: compute them once.
+    posts = materialize(fd.distinct_posts(_posts(spark, root)))
+    pairs = materialize(_pairs(spark, root))
+    userline = fd.with_ticks(fd.userline_table(posts))
     followers = fd.followers_table(pairs)
-    newest = [F.desc(timeuuid_ticks(F.col("time"))), F.desc("time")]
+    newest = [F.desc("ticks"), F.desc("time")]
     tables = {
         "users": (fd.latest_accounts(read_table(spark, root, "accounts")), ["username"], []),
         "friends": (fd.friends_table(pairs), ["username"], [F.asc("friend")]),
@@ -117,7 +122,8 @@ def social_feed_job(spark: SparkSession, root: str) -> DataFrame:
         "timeline": (fd.fan_out(userline, followers), ["username"], newest),
     }
     for name, (df, key, clustering) in tables.items():
-        write_keyed(df, f"{out}/{name}", key, clustering)
+        # Lines are laid out newest first by the decoded ticks, which are not stored.
+        write_keyed(df, f"{out}/{name}", key, clustering, drop=["ticks"])
     counts = [spark.read.parquet(f"{out}/{name}").select(F.lit(name).alias("table_name")) for name in tables]
     union = counts[0]
     for c in counts[1:]:

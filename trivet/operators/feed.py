@@ -94,6 +94,22 @@ def with_ticks(line: DataFrame, ticks: str = "ticks") -> DataFrame:
     return line.withColumn(ticks, timeuuid_ticks(F.col("time")))
 
 
+def timeline_sizes(posts: DataFrame, followers: DataFrame) -> DataFrame:
+    """Timeline rows each reader will hold, computed without fanning posts out.
+
+    Posts are counted per author first; each follow pair then contributes
+    its author's count, and every author its own.  The work grows with the
+    follow pairs, not with the timeline.
+    """
+    per_author = distinct_posts(posts).groupBy(F.col("username").alias("author")).agg(F.count(F.lit(1)).alias("n"))
+    others = followers.where(F.col("follower") != F.col("username"))
+    via_follows = others.join(per_author, others["username"] == per_author["author"]).select(
+        F.col("follower").alias("username"), "n"
+    )
+    own = per_author.select(F.col("author").alias("username"), "n")
+    return own.unionByName(via_follows).groupBy("username").agg(F.sum("n").cast("bigint").alias("entries"))
+
+
 def resolve_posts(line: DataFrame, tweets: DataFrame) -> DataFrame:
     """Timeline or userline rows with the author and body of each post."""
     t = tweets.select("tweet_id", F.col("username").alias("author"), "body")

@@ -104,6 +104,11 @@ def follow_lists_ordered(spark: SparkSession, root: str) -> DataFrame:
     return ranked.select("username", "friend", "since", "rank")
 
 
+def timeline_sizes(spark: SparkSession, root: str) -> DataFrame:
+    """Timeline rows per reader, sized from post counts and follow pairs."""
+    return fd.timeline_sizes(_posts(spark, root), fd.followers_table(_pairs(spark, root)))
+
+
 def social_feed_job(spark: SparkSession, root: str) -> DataFrame:
     """Build and write the six feed tables; returns each table's written row count."""
     out = new_output_dir(spark, "feed")
@@ -215,3 +220,5 @@ UNION ALL SELECT 'tweets', count(*) FROM ({FEED_TWEETS_SQL})
 UNION ALL SELECT 'userline', count(*) FROM ({FEED_USERLINE_SQL})
 UNION ALL SELECT 'timeline', count(*) FROM ({FEED_TIMELINE_SQL})
 """
+
+TIMELINE_SIZES_SQL = _TIMELINE_SQL + "SELECT username, CAST(count(*) AS BIGINT) AS entries FROM tl GROUP BY username"

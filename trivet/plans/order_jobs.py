@@ -129,6 +129,7 @@ def store_order_documents(customers: DataFrame, orders: DataFrame, lines: DataFr
         "key",
         F.lit("application/json").alias("content_type"),
         F.encode("doc", "UTF-8").alias("value"),
+        F.octet_length(F.encode("doc", "UTF-8")).cast("bigint").alias("value_bytes"),
         F.lit(None).cast("bigint").alias("last_seq"),
         "index_terms",
     )

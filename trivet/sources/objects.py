@@ -11,6 +11,7 @@ OBJECT_SCHEMA = T.StructType(
         T.StructField("key", T.StringType()),
         T.StructField("content_type", T.StringType()),
         T.StructField("value", T.BinaryType()),
+        T.StructField("value_bytes", T.LongType()),
         T.StructField("last_seq", T.LongType()),
         T.StructField(
             "index_terms",

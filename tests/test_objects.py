@@ -163,3 +163,40 @@ def test_typed_books(spark):
     got = rows(typed.select("key", json_string_field(F.col("doc"), "title"), json_string_field(F.col("doc"), "author"),
                             json_int_field(F.col("doc"), "copiesOwned")))
     assert got == [("b1", "T", None, 3), ("b2", "U", None, None)]
+
+
+OBJ_SCHEMA = "bucket_type string, bucket string, key string, content_type string, value binary"
+
+
+def test_put_get_delete_update_operators(spark):
+    from trivet.functions.json import decode_value
+
+    base = spark.createDataFrame([], OBJ_SCHEMA)
+    book = '{"title":"Moby Dick","copiesOwned":3}'
+    puts = spark.createDataFrame(
+        [("default", "books", "moby_dick", "application/json", book.encode(), 1),
+         ("default", "books", "moby_dick", "application/json", book.encode(), 1),
+         ("default", "quotes", "Iceman", "text/plain", b"old", 1), ("default", "quotes", "Iceman", "text/plain", b"new", 2)],
+        OBJ_SCHEMA + ", seq bigint",
+    )
+    objs = ob.put_objects(base, puts)
+    assert rows(objs, "key", "value") == [("Iceman", b"new"), ("moby_dick", book.encode())]
+    assert rows(ob.put_objects(objs, puts)) == rows(objs)
+    keys = spark.createDataFrame([("default", "quotes", "Iceman"), ("default", "quotes", "nobody")], "bucket_type string, bucket string, key string")
+    assert rows(ob.get_objects(objs, keys), "key") == [("Iceman",)]
+    assert rows(ob.delete_keys(objs, keys), "key") == [("moby_dick",)]
+
+    schema = "title string, copiesOwned int"
+
+    def add_copies(old, patch):
+        doc = decode_value(old, schema)
+        new = F.struct(F.coalesce(doc["title"], F.lit(None)).alias("title"),
+                       (F.coalesce(doc["copiesOwned"], F.lit(0)) + patch).alias("copiesOwned"))
+        return F.encode(F.to_json(new, {"ignoreNullFields": "false"}), "UTF-8")
+
+    patches = spark.createDataFrame([("default", "books", "moby_dick", 2), ("default", "books", "new_book", 1)],
+                                    "bucket_type string, bucket string, key string, patch int")
+    updated = {r.key: r.value for r in ob.update_objects(objs, patches, add_copies).collect()}
+    assert json.loads(updated["moby_dick"]) == {"title": "Moby Dick", "copiesOwned": 5}
+    assert json.loads(updated["new_book"]) == {"title": None, "copiesOwned": 1}
+    assert updated["Iceman"] == b"new"

@@ -70,3 +70,9 @@ def content_type_is_json(content_type: Column) -> Column:
     """Media type before any ``;`` parameters, trimmed and lower-cased, is application/json."""
     media = F.lower(F.trim(F.split(content_type, ";").getItem(0)))
     return F.coalesce(media == "application/json", F.lit(False))
+
+
+def decode_value(value: Column, schema=None) -> Column:
+    """Object bytes as UTF-8 text, or with ``schema`` as a typed record parsed from JSON."""
+    text = F.when(F.is_valid_utf8(bytes_as_text(value)), bytes_as_text(value))
+    return F.from_json(text, schema) if schema is not None else text

@@ -136,7 +136,7 @@ def social_feed_job(spark: SparkSession, root: str) -> DataFrame:
     return union.groupBy("table_name").agg(F.count(F.lit(1)).alias("row_count"))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results in DuckDB SQL, for tests
 
 _TICKS = "CAST('0x' || substr(lower({t}), 16, 3) || substr(lower({t}), 10, 4) || substr(lower({t}), 1, 8) AS BIGINT)"
 

@@ -142,7 +142,7 @@ def co_purchase_triangle_count(spark: SparkSession, root: str) -> DataFrame:
     return g.triangle_count(pairs)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results in DuckDB SQL, for tests
 
 _ACCEPTED_EDGES_SQL = r"""
 WITH toks AS (

@@ -164,7 +164,7 @@ def remove_customers_cascade(spark: SparkSession, root: str) -> DataFrame:
     return dc.removal_targets(removals, customers, orders)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results in DuckDB SQL, for tests
 
 _LINES_SQL = """
 WITH dl AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY OrderId, pos) r FROM order_lines) WHERE r = 1)

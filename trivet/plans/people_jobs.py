@@ -42,7 +42,7 @@ def people_lname_index(spark: SparkSession, root: str) -> DataFrame:
     return build_index(read_table(spark, root, "people"), "user_id", "lname")
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results in DuckDB SQL, for tests
 
 PEOPLE_UPSERT_SQL = """
 WITH w AS (SELECT * FROM people_writes),

@@ -119,11 +119,13 @@ def resolve_posts(line: DataFrame, tweets: DataFrame) -> DataFrame:
 def feed_order(ticks: str | None = None):
     """Newest first by the time UUID's instant, then larger time text, then smaller tweet id.
 
+    Timeline and userline rows carry the time text in lower case already.
+
     Pass the name of a ticks column (see :func:`with_ticks`) to sort on the
     decoded number instead of decoding per row.
     """
     instant = F.col(ticks) if ticks else timeuuid_ticks(F.col("time"))
-    return [F.desc(instant), F.desc(F.lower(F.col("time"))), F.asc(F.col("tweet_id"))]
+    return [F.desc(instant), F.desc(F.col("time")), F.asc(F.col("tweet_id"))]
 
 
 def clustering_order(df: DataFrame, partition_key: list[str], order, limit: int | None = None, rank: str = "rank") -> DataFrame:

@@ -181,3 +181,12 @@ def test_approx_count_within_bound_on_table(spark, data_dir):
     est = g.approx_triangle_count(e).first()[0]
     allowed = 0.1 * exact if exact >= 10_000 else 1_000
     assert abs(est - exact) <= allowed
+
+
+def test_edges_from_lines_fail_or_drop(spark):
+    good = lines(spark, ["1 2", "", "2 3"])
+    assert rows(g.edges_from_lines(good)) == [(1, 2), (2, 3)]
+    bad = lines(spark, ["1 2", "a b"])
+    assert rows(g.edges_from_lines(bad, on_error="drop")) == [(1, 2)]
+    with pytest.raises(Exception, match="not an edge"):
+        g.edges_from_lines(bad).collect()

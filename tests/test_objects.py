@@ -200,3 +200,16 @@ def test_put_get_delete_update_operators(spark):
     assert json.loads(updated["moby_dick"]) == {"title": "Moby Dick", "copiesOwned": 5}
     assert json.loads(updated["new_book"]) == {"title": None, "copiesOwned": 1}
     assert updated["Iceman"] == b"new"
+
+
+def test_add_index_terms(spark):
+    objs = spark.createDataFrame(
+        [("default", "orders", "1", 9000, "2013-10-01"), ("default", "orders", "2", 9001, None)],
+        "bucket_type string, bucket string, key string, sp bigint, day string",
+    )
+    tagged = ob.add_index_terms(objs, {"SalespersonId_int": F.col("sp"), "OrderDate_bin": F.col("day")})
+    tagged = ob.add_index_terms(tagged, {"SalespersonId_int": F.col("sp")})
+    postings = ob.index_postings(tagged)
+    assert rows(ob.index_match(postings, "default", "orders", "SalespersonId_int", 9000)) == [("1",)]
+    assert rows(ob.index_range(postings, "default", "orders", "OrderDate_bin", "2013-10-01", "2013-10-31")) == [("1",)]
+    assert postings.count() == 3

@@ -61,6 +61,23 @@ def edge_line_rejects(lines: DataFrame, line_col: str = "line") -> DataFrame:
     return classify_edge_lines(lines, line_col).where(F.col("reason").isNotNull()).drop("src", "dst")
 
 
+def edges_from_lines(lines: DataFrame, on_error: str = "fail", line_col: str = "line") -> DataFrame:
+    """``(src, dst)`` of edge-list lines; blank lines are skipped.
+
+    ``on_error="fail"`` makes the job fail on the first line that is not an
+    edge (raised inside the task, no extra pass); ``"drop"`` leaves such lines
+    out.  Use :func:`edge_line_rejects` to quarantine them instead.
+    """
+    if on_error not in ("fail", "drop"):
+        raise ValueError("on_error must be 'fail' or 'drop'")
+    classified = classify_edge_lines(lines, line_col)
+    if on_error == "drop":
+        return classified.where(F.col("reason").isNull()).select("src", "dst")
+    message = F.concat(F.lit("not an edge ("), F.col("reason"), F.lit("): "), F.col(line_col))
+    checked = classified.withColumn("_ok", F.when(F.col("reason").isNotNull(), F.raise_error(message)))
+    return checked.select("src", "dst", "_ok").where(F.col("_ok").isNull()).select("src", "dst")
+
+
 # ---------------------------------------------------------------- edge sets
 
 def symmetrize(edges: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ def start_fan_out(
     trigger: dict | None = None,
     dedupe_delay: str | None = None,
 ) -> StreamingQuery:
-    """Append timeline rows for posts as they arrive.
+    """Append timeline rows for posts as they arrive, one folder per micro-batch under ``sink``.
 
     Repeated deliveries are dropped by a stateful ``dropDuplicates`` on
     ``tweet_id`` before fan-out, so a post reaches each reader once whatever
@@ -26,8 +26,9 @@ def start_fan_out(
     the life of the query (exact under any lateness).  With it, a watermark on
     ``received_at`` lets old ids expire; a copy delivered later than that
     delay is then treated as late and dropped, which is only safe when the
-    first delivery is never later than the delay.  Each batch fans out with
-    the batch operator against the follower table.
+    first delivery is never later than the delay.  Each micro-batch of new
+    posts is fanned out with the batch operator against the follower table
+    (pass a stored table); the deduplicated stream is computed once per batch.
     """
     if dedupe_delay:
         unique = posts.withWatermark("received_at", dedupe_delay).dropDuplicatesWithinWatermark(["tweet_id"])

@@ -11,9 +11,24 @@ from pyspark.sql.streaming import StreamingQuery
 DEFAULT_TRIGGER = {"availableNow": True}
 
 
+def _committed(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+
+
 def write_batch(df: DataFrame, sink: str, batch_id: int) -> None:
-    """Write one micro-batch to its own folder; a replay overwrites the same folder."""
-    df.write.mode("overwrite").parquet(f"{sink.rstrip('/')}/batch_id={batch_id}")
+    """Write one micro-batch to its own folder, exactly once.
+
+    A micro-batch replayed after a failure has the same rows (its offsets and
+    state are fixed by the checkpoint).  If an earlier attempt finished, the
+    replay writes nothing; if it stopped half way, its partial folder is
+    replaced.
+    """
+    path = f"{sink.rstrip('/')}/batch_id={batch_id}"
+    if _committed(df.sparkSession, path):
+        return
+    df.write.mode("overwrite").parquet(path)
 
 
 def start_batches(

@@ -109,27 +109,43 @@ def timeline_sizes(spark: SparkSession, root: str) -> DataFrame:
     return fd.timeline_sizes(_posts(spark, root), fd.followers_table(_pairs(spark, root)))
 
 
-def social_feed_job(spark: SparkSession, root: str) -> DataFrame:
-    """Build and write the six feed tables; returns each table's written row count."""
-    out = new_output_dir(spark, "feed")
+def write_feed_tables(accounts: DataFrame, follows: DataFrame, posts: DataFrame, out: str) -> dict[str, str]:
+    """Write the six feed tables under ``out``; returns each table's folder.
+
+    ``users`` is keyed by username; ``friends`` and ``followers`` by username
+    and clustered by the other name; ``tweets`` by tweet_id; ``userline`` and
+    ``timeline`` by username, newest first.  The same inputs always give the
+    same tables.
+    """
     # Distinct posts and follow pairs each feed three tables: compute them once.
-    posts = materialize(fd.distinct_posts(_posts(spark, root)))
-    pairs = materialize(_pairs(spark, root))
+    posts = materialize(fd.distinct_posts(posts.select("tweet_id", "username", "body", "time")))
+    pairs = materialize(fd.follow_pairs(follows))
     userline = fd.with_ticks(fd.userline_table(posts))
     followers = fd.followers_table(pairs)
     newest = [F.desc("ticks"), F.desc("time")]
     tables = {
-        "users": (fd.latest_accounts(read_table(spark, root, "accounts")), ["username"], []),
+        "users": (fd.latest_accounts(accounts), ["username"], []),
         "friends": (fd.friends_table(pairs), ["username"], [F.asc("friend")]),
         "followers": (followers, ["username"], [F.asc("follower")]),
         "tweets": (fd.tweets_table(posts), ["tweet_id"], []),
         "userline": (userline, ["username"], newest),
         "timeline": (fd.fan_out(userline, followers), ["username"], newest),
     }
+    paths = {}
     for name, (df, key, clustering) in tables.items():
         # Lines are laid out newest first by the decoded ticks, which are not stored.
-        write_keyed(df, f"{out}/{name}", key, clustering, drop=["ticks"])
-    counts = [spark.read.parquet(f"{out}/{name}").select(F.lit(name).alias("table_name")) for name in tables]
+        paths[name] = f"{out}/{name}"
+        write_keyed(df, paths[name], key, clustering, drop=["ticks"])
+    return paths
+
+
+def social_feed_job(spark: SparkSession, root: str) -> DataFrame:
+    """Build and write the six feed tables; returns each table's written row count."""
+    paths = write_feed_tables(
+        read_table(spark, root, "accounts"), read_table(spark, root, "follow_events"), _posts(spark, root),
+        new_output_dir(spark, "feed"),
+    )
+    counts = [spark.read.parquet(path).select(F.lit(name).alias("table_name")) for name, path in paths.items()]
     union = counts[0]
     for c in counts[1:]:
         union = union.unionByName(c)

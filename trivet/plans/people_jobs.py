@@ -18,12 +18,20 @@ def apply_people_writes(people: DataFrame, writes: DataFrame) -> DataFrame:
     return upsert_rows(people, writes, "user_id", PEOPLE_COLUMNS, "write_seq")
 
 
+def store_people(people: DataFrame, writes: DataFrame, path: str) -> DataFrame:
+    """Write the people table after the writes as a new table keyed by ``user_id``.
+
+    The input table is only read; the result goes to a folder that must not
+    exist yet.  Returns the written table.
+    """
+    write_keyed(apply_people_writes(people, writes), path, ["user_id"])
+    return people.sparkSession.read.parquet(path).select("user_id", "fname", "lname")
+
+
 def people_upsert_job(spark: SparkSession, root: str) -> DataFrame:
     """Apply ``people_writes`` to ``people`` and write the result as a new keyed table."""
     out = new_output_dir(spark, "people")
-    result = apply_people_writes(read_table(spark, root, "people"), read_table(spark, root, "people_writes"))
-    write_keyed(result, f"{out}/people", ["user_id"])
-    return spark.read.parquet(f"{out}/people").select("user_id", "fname", "lname")
+    return store_people(read_table(spark, root, "people"), read_table(spark, root, "people_writes"), f"{out}/people")
 
 
 def people_scan(spark: SparkSession, root: str) -> DataFrame:

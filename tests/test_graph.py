@@ -190,3 +190,18 @@ def test_edges_from_lines_fail_or_drop(spark):
     assert rows(g.edges_from_lines(bad, on_error="drop")) == [(1, 2)]
     with pytest.raises(Exception, match="not an edge"):
         g.edges_from_lines(bad).collect()
+
+
+def test_line_numbers_across_file_splits(spark, tmp_path):
+    path = tmp_path / "big.txt"
+    texts = [f"{i}   {i + 1}" if i % 97 else "bad line\r" for i in range(1, 5001)]
+    path.write_text("\n".join(texts) + "\n")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        splits = spark.read.text(str(path)).select(F.input_file_block_start()).distinct().count()
+        assert splits > 5
+        numbered = {r.line_no: r.line for r in read_edge_text(spark, str(path), line_numbers=True).collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert numbered == {i + 1: t for i, t in enumerate(texts)}

@@ -2,27 +2,37 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from trivet.session import materialize
+
 
 def read_edge_text(spark: SparkSession, paths: str | list[str], line_numbers: bool = False) -> DataFrame:
     """Lines of one or more edge-list text paths as ``(file, line_no, line)``.
 
-    Without ``line_numbers`` the read is split across tasks and ``line_no`` is
-    null.  With it, each file is read as one value and split into numbered
-    lines, so files must be of bounded size (as part files are).
+    Lines end at ``\n`` only, so a carriage return stays in its line (the
+    tokenizer treats it as white space).  Without ``line_numbers``, ``line_no``
+    is null.  With it, the read stays split across tasks: a file split is
+    numbered locally in read order, and the line counts of the file's
+    earlier splits (one small row per split) are added, so no file is ever
+    held whole by one task.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
+    text = spark.read.option("lineSep", "\n").text(paths).select(
+        F.input_file_name().alias("file"), F.input_file_block_start().alias("_split"),
+        F.monotonically_increasing_id().alias("_pos"), F.col("value").alias("line"),
+    )
     if not line_numbers:
-        return spark.read.text(paths).select(
-            F.input_file_name().alias("file"), F.lit(None).cast("bigint").alias("line_no"), F.col("value").alias("line")
-        )
-    whole = spark.read.text(paths, wholetext=True).select(
-        F.input_file_name().alias("file"), F.split(F.col("value"), "\n").alias("lines")
+        return text.select("file", F.lit(None).cast("bigint").alias("line_no"), "line")
+    text = materialize(text)
+    local = text.withColumn("_n", F.row_number().over(Window.partitionBy("file", "_split").orderBy("_pos")))
+    sizes = text.groupBy("file", "_split").agg(F.count(F.lit(1)).alias("_lines"))
+    earlier = Window.partitionBy("file").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("file", "_split", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)).alias("_off"))
+    return local.join(offsets, ["file", "_split"]).select(
+        "file", (F.col("_off") + F.col("_n")).cast("bigint").alias("line_no"), "line"
     )
-    numbered = whole.select("file", F.posexplode("lines").alias("pos", "line"))
-    return numbered.select("file", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
 
 
 def write_pairs(df: DataFrame, key: Column, value: Column, path: str) -> None:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trivet.operators import graph as g
-from trivet.session import new_output_dir
+from trivet.session import materialize, new_output_dir
 from trivet.sources.tables import read_table
 from trivet.sources.text import decode_key, encode_key, read_pairs, write_pairs
 
@@ -23,12 +23,19 @@ def count_triangles_to_text(lines: DataFrame, output_path: str) -> DataFrame:
     """Count triangles of edge-list lines, quarantine bad lines, write ``Triangle<TAB>n``.
 
     Writes ``<output>/rejects`` (Parquet: file, line_no, line, reason) and
-    ``<output>/count`` (one text line).  Returns the count read back from the text.
+    ``<output>/count`` (one text line).  The lines are parsed once: the parsed
+    ids, plus the text of rejected lines only, are materialized and feed both
+    outputs.  Returns the count read back from the text.
     """
     spark = lines.sparkSession
-    classified = g.classify_edge_lines(lines)
-    g.edge_line_rejects(lines).select("file", "line_no", "line", "reason").write.parquet(f"{output_path}/rejects")
-    count = g.triangle_count(classified.where(F.col("reason").isNull()).select("src", "dst"))
+    classified = g.classify_edge_lines(lines).select(
+        "file", "line_no", "src", "dst", "reason", F.when(F.col("reason").isNotNull(), F.col("line")).alias("line")
+    )
+    parsed = materialize(classified)
+    parsed.where(F.col("reason").isNotNull()).select("file", "line_no", "line", "reason").write.parquet(
+        f"{output_path}/rejects"
+    )
+    count = g.triangle_count(parsed.where(F.col("reason").isNull()).select("src", "dst"))
     write_pairs(count.coalesce(1), F.lit("Triangle"), F.col("triangles"), f"{output_path}/count")
     back = read_pairs(spark, f"{output_path}/count")
     return back.where(F.col("key") == "Triangle").select(F.col("value").cast("bigint").alias("triangles"))

@@ -172,3 +172,17 @@ def test_fan_out_splits_popular_authors(spark):
     split = fd.fan_out(posts, followers, split=7)
     assert rows(split) == rows(plain)
     assert split.count() == 2 * 51 + 2
+
+
+def test_written_postings_are_sorted_and_answer_lookups(spark, tmp_path):
+    from trivet.operators.keyed import write_index
+
+    people = spark.createDataFrame([(i, f"f{i}", f"s{i % 13}") for i in range(200)], "user_id bigint, fname string, lname string")
+    write_index(build_index(people, "user_id", "lname"), str(tmp_path / "idx"))
+    stored = spark.read.parquet(str(tmp_path / "idx"))
+    files = stored.select("term", F.input_file_name().alias("f")).collect()
+    by_file = {}
+    for r in files:
+        by_file.setdefault(r.f, []).append(r.term)
+    assert all(terms == sorted(terms) for terms in by_file.values())
+    assert rows(stored.where(F.col("term") == "s3"), "user_id") == rows(people.where(F.col("lname") == "s3"), "user_id")

@@ -213,3 +213,12 @@ def test_add_index_terms(spark):
     assert rows(ob.index_match(postings, "default", "orders", "SalespersonId_int", 9000)) == [("1",)]
     assert rows(ob.index_range(postings, "default", "orders", "OrderDate_bin", "2013-10-01", "2013-10-31")) == [("1",)]
     assert postings.count() == 3
+
+
+def test_to_objects_wraps_rows(spark):
+    from trivet.sources.objects import to_objects
+
+    df = spark.createDataFrame([(7, "héllo")], "id bigint, text string")
+    obj = to_objects(df, "quotes", F.col("id"), "text/plain", F.col("text")).first()
+    assert (obj.bucket_type, obj.bucket, obj.key, obj.content_type, bytes(obj.value)) == (
+        "default", "quotes", "7", "text/plain", "héllo".encode())

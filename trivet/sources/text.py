@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from trivet.session import materialize
 
 
 def read_edge_text(spark: SparkSession, paths: str | list[str], line_numbers: bool = False) -> DataFrame:
@@ -16,7 +15,8 @@ def read_edge_text(spark: SparkSession, paths: str | list[str], line_numbers: bo
     is null.  With it, the read stays split across tasks: a file split is
     numbered locally in read order, and the line counts of the file's
     earlier splits (one small row per split) are added, so no file is ever
-    held whole by one task.
+    held whole by one task.  Split starts and read positions are the same on
+    every read of the files, so the counts and the numbering agree.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
     text = spark.read.option("lineSep", "\n").text(paths).select(
@@ -25,7 +25,6 @@ def read_edge_text(spark: SparkSession, paths: str | list[str], line_numbers: bo
     )
     if not line_numbers:
         return text.select("file", F.lit(None).cast("bigint").alias("line_no"), "line")
-    text = materialize(text)
     local = text.withColumn("_n", F.row_number().over(Window.partitionBy("file", "_split").orderBy("_pos")))
     sizes = text.groupBy("file", "_split").agg(F.count(F.lit(1)).alias("_lines"))
     earlier = Window.partitionBy("file").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)

@@ -222,3 +222,18 @@ def test_to_objects_wraps_rows(spark):
     obj = to_objects(df, "quotes", F.col("id"), "text/plain", F.col("text")).first()
     assert (obj.bucket_type, obj.bucket, obj.key, obj.content_type, bytes(obj.value)) == (
         "default", "quotes", "7", "text/plain", "héllo".encode())
+
+
+def test_results_do_not_depend_on_partitioning(spark):
+    rng = random.Random(21)
+    reqs = []
+    for seq in rng.sample(range(1, 3000), 250):
+        key = f"k{rng.randrange(15)}"
+        op = rng.choice(["put", "get", "delete", "update"])
+        value = {"put": f"v{seq}", "update": '{"title": "x"}'}.get(op)
+        reqs.append(req(seq, key, op, value, bucket="books"))
+    df = log(spark, reqs)
+    cols = [*ob.ADDRESS, "content_type", "value", "last_seq", "index_terms"]
+    live = {tuple(rows(ob.apply_requests(df.repartition(k)).select(*cols))) for k in (1, 4, 9)}
+    gets = {tuple(rows(ob.get_responses(df.repartition(k), blocks=8))) for k in (1, 5)}
+    assert len(live) == 1 and len(gets) == 1

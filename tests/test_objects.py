@@ -234,6 +234,6 @@ def test_results_do_not_depend_on_partitioning(spark):
         reqs.append(req(seq, key, op, value, bucket="books"))
     df = log(spark, reqs)
     cols = [*ob.ADDRESS, "content_type", "value", "last_seq", "index_terms"]
-    live = {tuple(rows(ob.apply_requests(df.repartition(k)).select(*cols))) for k in (1, 4, 9)}
-    gets = {tuple(rows(ob.get_responses(df.repartition(k), blocks=8))) for k in (1, 5)}
+    live = {repr(rows(ob.apply_requests(df.repartition(k)).select(*cols))) for k in (1, 4, 9)}
+    gets = {repr(rows(ob.get_responses(df.repartition(k), blocks=8))) for k in (1, 5)}
     assert len(live) == 1 and len(gets) == 1

@@ -149,6 +149,20 @@ def co_purchase_triangle_count(spark: SparkSession, root: str) -> DataFrame:
     return g.triangle_count(pairs)
 
 
+def part_co_purchase_triangles(spark: SparkSession, root: str) -> DataFrame:
+    """Triples of parts bought pairwise in common orders, from ``lineitem``.
+
+    Each pair of lines of one order joins their parts (in line-number order,
+    so the pairs arrive mixed in direction, repeated and with self-loops);
+    the triangle count treats them as an undirected graph.
+    """
+    items = read_table(spark, root, "lineitem").select("l_orderkey", "l_linenumber", "l_partkey")
+    a = items.select("l_orderkey", F.col("l_linenumber").alias("la"), F.col("l_partkey").alias("src"))
+    b = items.select("l_orderkey", F.col("l_linenumber").alias("lb"), F.col("l_partkey").alias("dst"))
+    pairs = a.join(b, "l_orderkey").where(F.col("la") < F.col("lb")).select("src", "dst")
+    return g.triangle_count(pairs)
+
+
 # ---------------------------------------------------------------- the same results in DuckDB SQL, for tests
 
 _ACCEPTED_EDGES_SQL = r"""
@@ -251,3 +265,11 @@ o AS (SELECT DISTINCT a.ItemId AS src, b.ItemId AS dst FROM l a JOIN l b ON a.Or
 SELECT CAST(count(*) AS BIGINT) AS triangles
 FROM o x JOIN o y ON x.src = y.src AND x.dst < y.dst JOIN o z ON z.src = x.dst AND z.dst = y.dst
 """
+
+PART_CO_PURCHASE_TRIANGLES_SQL = """
+WITH e AS (SELECT a.l_partkey AS src, b.l_partkey AS dst FROM lineitem a JOIN lineitem b
+           ON a.l_orderkey = b.l_orderkey AND a.l_linenumber < b.l_linenumber),
+o AS (SELECT DISTINCT least(src, dst) AS src, greatest(src, dst) AS dst FROM e WHERE src <> dst)
+SELECT CAST(count(*) AS BIGINT) AS triangles
+FROM o x JOIN o y ON x.src = y.src AND x.dst < y.dst JOIN o z ON z.src = x.dst AND z.dst = y.dst
+"""

@@ -155,10 +155,14 @@ def wedges(oriented: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- triangles
 
-def _rank_orient(und: DataFrame) -> DataFrame:
-    """Orient distinct undirected pairs ``(src < dst)`` from lower to higher ``(degree, id)`` rank."""
+def _endpoint_degrees(und: DataFrame) -> DataFrame:
     ends = und.select(F.col("src").alias("x")).unionByName(und.select(F.col("dst").alias("x")))
-    deg = ends.groupBy("x").agg(F.count(F.lit(1)).alias("d"))
+    return ends.groupBy("x").agg(F.count(F.lit(1)).alias("d"))
+
+
+def _rank_orient(und: DataFrame, deg: DataFrame | None = None) -> DataFrame:
+    """Orient distinct undirected pairs ``(src < dst)`` from lower to higher ``(degree, id)`` rank."""
+    deg = _endpoint_degrees(und) if deg is None else deg
     e = (
         und.join(deg.select(F.col("x").alias("src"), F.col("d").alias("d_src")), "src")
         .join(deg.select(F.col("x").alias("dst"), F.col("d").alias("d_dst")), "dst")
@@ -181,11 +185,21 @@ class TriangleInputs:
     Both feed several branches (degree counts, joins, adjacency lists), so
     they are materialized to the checkpoint folder: the edge input is parsed
     once, and later stages read the written copies in parallel splits.
+    Out-lists hold at most ``sqrt(2m)`` ids in either orientation.
     """
 
     def __init__(self, edges: DataFrame):
         self.undirected = materialize(orient_edges(edges))
-        self.oriented = materialize(_rank_orient(self.undirected))
+        deg = _endpoint_degrees(self.undirected)
+        # Id order already bounds every out-list by the largest degree; when no
+        # vertex has more than sqrt(2m) neighbours that is as good as rank
+        # order and saves the two degree joins.  Two numbers reach the driver.
+        stats = deg.agg(F.max("d").alias("top"), F.sum("d").alias("ends")).first()
+        top, ends = (stats["top"] or 0), (stats["ends"] or 0)
+        if top * top <= ends:
+            self.oriented = self.undirected.select(F.col("src").alias("u"), F.col("dst").alias("v"))
+        else:
+            self.oriented = materialize(_rank_orient(self.undirected, deg))
 
     def closing(self) -> DataFrame:
         """``(u, v, common)``: for each rank-oriented edge, the out-neighbours shared by both ends.
@@ -195,11 +209,10 @@ class TriangleInputs:
         """
         out = self.oriented.groupBy("u").agg(F.collect_list("v").alias("out_u"))
         out_v = out.select(F.col("u").alias("v"), F.col("out_u").alias("out_v"))
-        return (
-            self.oriented.join(out, "u")
-            .join(out_v, "v")
-            .select("u", "v", F.array_intersect("out_u", "out_v").alias("common"))
-        )
+        # Each list row already holds its vertex's edges: expanding it in place
+        # gives (u, v, out_u) without a join, and one join brings out_v.
+        edges = out.select("u", F.explode("out_u").alias("v"), "out_u")
+        return edges.join(out_v, "v").select("u", "v", F.array_intersect("out_u", "out_v").alias("common"))
 
     def triangles(self) -> DataFrame:
         """Every triangle once, as ``(a, b, c)`` with ``a < b < c``."""

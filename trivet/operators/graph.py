@@ -4,10 +4,11 @@ Edges are DataFrames with columns ``src`` and ``dst`` of any orderable type
 (64-bit ids for edge lists, strings for the follow graph).
 
 Triangle finding orients every undirected edge from the endpoint of lower
-(degree, id) rank to the higher one.  Each vertex then keeps at most
-O(sqrt(m)) out-neighbours, so the per-vertex lists that are intersected are
-bounded no matter how large a hub gets, and the total work is O(m^1.5)
-(the "curse of the last reducer" remedy of Suri and Vassilvitskii, 2011).
+(degree, id) rank to the higher one, or simply by id when no vertex has more
+than sqrt(2m) neighbours.  Each vertex then keeps at most O(sqrt(m))
+out-neighbours, so the per-vertex lists that are intersected are bounded no
+matter how large a hub gets, and the total work is O(m^1.5) (the "curse of
+the last reducer" remedy of Suri and Vassilvitskii, 2011).
 """
 
 from __future__ import annotations
@@ -190,7 +191,7 @@ class TriangleInputs:
 
     def __init__(self, edges: DataFrame):
         self.undirected = materialize(orient_edges(edges))
-        deg = _endpoint_degrees(self.undirected)
+        deg = self._deg = _endpoint_degrees(self.undirected)
         # Id order already bounds every out-list by the largest degree; when no
         # vertex has more than sqrt(2m) neighbours that is as good as rank
         # order and saves the two degree joins.  Two numbers reach the driver.
@@ -227,10 +228,7 @@ class TriangleInputs:
 
     def degrees(self) -> DataFrame:
         """Distinct neighbours of every vertex with at least one neighbour other than itself."""
-        ends = self.undirected.select(F.col("src").alias("vertex")).unionByName(
-            self.undirected.select(F.col("dst").alias("vertex"))
-        )
-        return ends.groupBy("vertex").agg(F.count(F.lit(1)).alias("degree"))
+        return self._deg.select(F.col("x").alias("vertex"), F.col("d").alias("degree"))
 
     def per_vertex(self) -> DataFrame:
         """``(vertex, degree, triangles)`` for every vertex with a neighbour."""

@@ -74,8 +74,16 @@ def feed_timeline_top20(spark: SparkSession, root: str) -> DataFrame:
 
 
 def feed_resolve_timeline(spark: SparkSession, root: str) -> DataFrame:
-    """Timeline rows with author and body."""
-    return fd.resolve_posts(feed_timeline(spark, root), feed_tweets(spark, root))
+    """Timeline rows with author and body.
+
+    The author and body ride along the fan-out as post columns, which gives
+    the same rows as joining the finished timeline with the tweets table but
+    saves a second shuffle of the whole timeline.
+    """
+    posts = fd.distinct_posts(_posts(spark, root)).select(
+        "username", F.lower("time").alias("time"), "tweet_id", F.col("username").alias("author"), "body"
+    )
+    return fd.fan_out(posts, fd.followers_table(_pairs(spark, root))).select("username", "time", "tweet_id", "author", "body")
 
 
 def follower_counts(spark: SparkSession, root: str) -> DataFrame:

@@ -103,3 +103,13 @@ def test_documents_and_cascade(spark):
     kept_c, kept_o, kept_l = dc.without_customers(removals, cust, orders, lines)
     assert kept_c.count() == 0 and rows(kept_o, "OrderId") == [(4,), (5,), (6,)]
     assert rows(kept_l, "OrderId") == [(5,), (99,)]
+
+
+def test_join_strings_rules(spark):
+    from pyspark.sql import functions as F
+
+    from trivet.functions.values import join_strings
+
+    df = spark.createDataFrame([(["3", "1"],), ([],), (["a", None, "b"],), (None,)], "v array<string>")
+    got = [r.j for r in df.select(join_strings(", ", F.col("v")).alias("j")).collect()]
+    assert got == ["3, 1", "", "a, null, b", None]

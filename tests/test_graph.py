@@ -205,3 +205,10 @@ def test_line_numbers_across_file_splits(spark, tmp_path):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     assert numbered == {i + 1: t for i, t in enumerate(texts)}
+
+
+def test_read_pairs_splits_at_first_tab(spark, tmp_path):
+    (tmp_path / "p").mkdir()
+    (tmp_path / "p" / "part-0").write_text("1,2\tX\n3,4\tvalue\twith tab\n")
+    got = rows(read_pairs(spark, str(tmp_path / "p")))
+    assert got == [("1,2", "X"), ("3,4", "value\twith tab")]

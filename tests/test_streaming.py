@@ -99,3 +99,22 @@ def test_stream_people_upserts_equal_batch(spark, tmp_path):
     run_in_two_sessions(spark, df, 5, str(tmp_path), lambda s, c: start_people_upserts(s, people, sink, c))
     got = current_people(people, latest_rows(spark, sink, ["user_id"]))
     assert rows(got) == rows(upsert_rows(people, df, "user_id", ["fname", "lname"], "write_seq"))
+
+
+def test_stream_fan_out_with_bounded_dedupe_state(spark, tmp_path):
+    import datetime as dt
+
+    follows = spark.createDataFrame([(1, "b", "a", None), (2, "c", "a", None)],
+                                    "event_id bigint, follower string, followee string, since timestamp")
+    followers = fd.followers_table(fd.follow_pairs(follows))
+    base = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    posts = [(f"t{i}", ["a", "b"][i % 2], "x", f"0000000{i % 10}-0000-11ee-8000-000000000000", base + dt.timedelta(minutes=i))
+             for i in range(12)]
+    # Copies arrive right after their first delivery, in arrival order.
+    arrivals = [p for p in posts for _ in (0, 1)]
+    df = spark.createDataFrame(arrivals, "tweet_id string, username string, body string, time string, received_at timestamp")
+    sink = str(tmp_path / "timeline")
+    run_in_two_sessions(spark, df, 4, str(tmp_path),
+                        lambda s, c: start_fan_out(s, followers, sink, c, dedupe_delay="1 hour"))
+    got = read_batches(spark, sink).select("username", "time", "tweet_id")
+    assert rows(got) == rows(fd.fan_out(fd.userline_table(df), followers))

@@ -71,3 +71,15 @@ def test_order_documents_are_json_objects_with_postings(spark, data_dir, tmp_pat
     postings = spark.read.parquet(str(tmp_path / "docs/postings"))
     assert set(r.index_name for r in postings.select("index_name").distinct().collect()) == {"SalespersonId", "OrderDate"}
     assert docs.select("bucket").distinct().count() == 3
+
+
+def test_snapshots_never_overwrite(spark, tmp_path):
+    import pytest
+
+    from trivet.sources.keyed import write_keyed
+
+    df = spark.createDataFrame([(1, "a")], "user_id bigint, fname string")
+    write_keyed(df, str(tmp_path / "t"), ["user_id"])
+    with pytest.raises(Exception):
+        write_keyed(df, str(tmp_path / "t"), ["user_id"])
+    assert rows(spark.read.parquet(str(tmp_path / "t"))) == [(1, "a")]

@@ -1,0 +1,18 @@
+"""Intermediate tables on the shared folder of the session."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from trivet.session import new_output_dir
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet below the checkpoint folder and read it back.
+
+    Later steps read the written columns they need, whatever becomes of the executors that
+    computed them.
+    """
+    path = new_output_dir(df.sparkSession, name) + "/table"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trivet.functions.edges import edge_tokens, parse_vertex_id
-from trivet.session import materialize
+from trivet.session import materialize, stored
 
 
 # ---------------------------------------------------------------- parsing
@@ -186,21 +186,15 @@ class TriangleInputs:
     Both feed several branches (degree counts, joins, adjacency lists), so
     they are materialized to the checkpoint folder: the edge input is parsed
     once, and later stages read the written copies in parallel splits.
-    Out-lists hold at most ``sqrt(2m)`` ids in either orientation.
+    Out-lists hold at most ``sqrt(2m)`` ids.
     """
 
     def __init__(self, edges: DataFrame):
         self.undirected = materialize(orient_edges(edges))
-        deg = self._deg = _endpoint_degrees(self.undirected)
-        # Id order already bounds every out-list by the largest degree; when no
-        # vertex has more than sqrt(2m) neighbours that is as good as rank
-        # order and saves the two degree joins.  Two numbers reach the driver.
-        stats = deg.agg(F.max("d").alias("top"), F.sum("d").alias("ends")).first()
-        top, ends = (stats["top"] or 0), (stats["ends"] or 0)
-        if top * top <= ends:
-            self.oriented = self.undirected.select(F.col("src").alias("u"), F.col("dst").alias("v"))
-        else:
-            self.oriented = materialize(_rank_orient(self.undirected, deg))
+        # Written tables join straight from a shuffle, which lets adaptive
+        # execution split the rows of a hub.
+        self._deg = stored(_endpoint_degrees(self.undirected), "degrees")
+        self.oriented = _rank_orient(self.undirected, self._deg)
 
     def closing(self) -> DataFrame:
         """``(u, v, common)``: for each rank-oriented edge, the out-neighbours shared by both ends.
@@ -208,7 +202,7 @@ class TriangleInputs:
         Every triangle appears exactly once, at its two lowest-ranked vertices.
         Out-lists hold O(sqrt(m)) ids at most, whatever the largest degree.
         """
-        out = self.oriented.groupBy("u").agg(F.collect_list("v").alias("out_u"))
+        out = stored(self.oriented.groupBy("u").agg(F.collect_list("v").alias("out_u")), "out-lists")
         out_v = out.select(F.col("u").alias("v"), F.col("out_u").alias("out_v"))
         # Each list row already holds its vertex's edges: expanding it in place
         # gives (u, v, out_u) without a join, and one join brings out_v.
@@ -274,7 +268,7 @@ def global_clustering_coefficient(edges: DataFrame) -> DataFrame:
     """Triangles, connected triples and transitivity ``3T / triples`` in one row."""
     inputs = TriangleInputs(edges)
     triples = inputs.degrees().agg(
-        F.coalesce(F.sum(F.col("degree") * (F.col("degree") - 1) / 2), F.lit(0)).cast("bigint").alias("connected_triples")
+        F.coalesce(F.sum(F.call_function("div", F.col("degree") * (F.col("degree") - 1), F.lit(2))), F.lit(0)).cast("bigint").alias("connected_triples")
     )
     both = inputs.count().select("triangles", F.lit(None).cast("bigint").alias("connected_triples")).unionByName(
         triples.select(F.lit(None).cast("bigint").alias("triangles"), "connected_triples")

@@ -66,6 +66,18 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet below the checkpoint folder and read it back.
+
+    Later steps read only the written columns they need, whatever becomes of the
+    executors that computed them.  Unlike a checkpoint, the copy forgets how its rows
+    were partitioned, so that a join shuffles both sides and can split a hot key.
+    """
+    path = new_output_dir(df.sparkSession, name) + "/table"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def new_output_dir(spark: SparkSession, name: str) -> str:
     """A fresh, never-reused folder for one run of a job, under the checkpoint root."""
     root = checkpoint_root(spark)

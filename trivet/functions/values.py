@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 CENTS = "decimal(18,2)"
 # A date-time written as yyyy-MM-dd HH:mm:ss with ASCII digits only.
-DATE_TIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
+DATE_TIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):([0-5]\d)\z"
 
 
 def to_cents(amount: Column) -> Column:

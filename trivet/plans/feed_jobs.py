@@ -68,8 +68,14 @@ def feed_user_timeline(spark: SparkSession, root: str, reader: str = "celeb_nova
 
 
 def feed_timeline_top20(spark: SparkSession, root: str) -> DataFrame:
-    """The 20 newest entries of every reader's timeline."""
-    ranked = fd.clustering_order(_timeline_with_ticks(spark, root), ["username"], fd.feed_order("ticks"), limit=20)
+    """The 20 newest entries of every reader's timeline.
+
+    All readers of an author get the same posts, so only each author's 20 newest can be among them.
+    """
+    userline = fd.with_ticks(fd.userline_table(_posts(spark, root)))
+    newest = fd.clustering_order(userline, ["username"], fd.feed_order("ticks"), limit=20).drop("rank")
+    timeline = fd.fan_out(newest, fd.followers_table(_pairs(spark, root)))
+    ranked = fd.clustering_order(timeline, ["username"], fd.feed_order("ticks"), limit=20)
     return ranked.select("username", "rank", "time", "tweet_id")
 
 

@@ -10,16 +10,16 @@ from trivet.operators import documents as dc
 from trivet.plans.order_jobs import order_documents
 
 ORDERS = [
-    (1, 1, 9000, 415.98, "2013-10-01 14:42:26"),
-    (2, 1, 9001, 359.99, "2013-10-15 16:43:16"),
-    (3, 1, 9000, 74.98, "2013-11-03 17:45:28"),
-    (4, 2, 9002, 0.0, "2013-10-31 10:00:00"),
-    (5, 2, 9002, 10.0, "2013/10/31 10:00"),
-    (6, 3, 9003, 1.0, None),
+    (1, 1, 31, 0.3, "2021-03-04 08:15:00"),  # 0.1 + 0.2 is not 0.3 as doubles
+    (2, 1, 32, 12.5, "2021-03-09 09:00:01"),
+    (3, 1, 31, 7.25, "2021-04-02 23:59:59"),
+    (4, 2, 33, 0.0, "2021-03-31 10:00:00"),
+    (5, 2, 33, 10.0, "2021/03/31 10:00"),
+    (6, 3, 34, 1.0, None),
 ]
 LINES = [
-    (1, 2, "i2", "Widget", 399.99), (1, 1, "i1", "Gadget", 15.99), (1, 1, "i1", "Gadget", 15.99),
-    (2, 1, "i3", "Thing", 359.99), (3, 1, "i4", "Bolt", 69.99), (3, 2, "i5", "Nut \"x\"", 4.99),
+    (1, 2, "i2", "Lamp", 0.2), (1, 1, "i1", "Rope", 0.1), (1, 1, "i1", "Rope", 0.1),
+    (2, 1, "i3", "Tent", 12.5), (3, 1, "i4", "Mug", 4.25), (3, 2, "i5", "Map \"x\"", 3.0),
     (5, 1, "i6", "Odd", None), (99, 1, "i7", "Orphan", 1.0),
 ]
 CUSTOMERS = [(1, "Ana", "1 St", "Town", "ST", "01234", None, "2013-01-01 00:00:00"),
@@ -47,8 +47,8 @@ def test_nesting_orders_items(spark):
 def test_exact_totals(spark):
     _, orders, lines = frames(spark)
     got = {r.OrderId: (r.items_total, r.matches) for r in dc.order_totals(orders, lines).collect()}
-    assert got[3] == (Decimal("74.98"), True)
-    assert got[1] == (Decimal("415.98"), True)
+    assert got[3] == (Decimal("7.25"), True)
+    assert got[1] == (Decimal("0.30"), True)
     assert got[4] == (Decimal("0.00"), True)
     assert got[5] == (None, None)
     assert got[6] == (Decimal("0.00"), False)
@@ -65,8 +65,8 @@ def test_summaries_and_customer_join(spark):
 def test_order_json_shape(spark):
     _, orders, lines = frames(spark)
     docs = {r.OrderId: r.json for r in dc.order_json(dc.nest_items(orders, lines)).collect()}
-    assert docs[3] == ('{"OrderId":3,"CustomerId":1,"SalespersonId":9000,"Items":[{"ItemId":"i4","Title":"Bolt","Price":69.99},'
-                       '{"ItemId":"i5","Title":"Nut \\"x\\"","Price":4.99}],"Total":74.98,"OrderDate":"2013-11-03 17:45:28"}')
+    assert docs[3] == ('{"OrderId":3,"CustomerId":1,"SalespersonId":31,"Items":[{"ItemId":"i4","Title":"Mug","Price":4.25},'
+                       '{"ItemId":"i5","Title":"Map \\"x\\"","Price":3.0}],"Total":7.25,"OrderDate":"2021-04-02 23:59:59"}')
     assert json.loads(docs[4])["Total"] == 0.0 and '"Total":0.0' in docs[4]
     assert '"OrderDate":null' in docs[6]
 
@@ -74,19 +74,19 @@ def test_order_json_shape(spark):
 def test_index_lookups(spark):
     _, orders, _ = frames(spark)
     postings = dc.order_index_terms(orders)
-    assert rows(dc.keys_with_int_term(postings, "SalespersonId", 9000)) == [("1",), ("3",)]
-    assert rows(dc.keys_with_str_range(postings, "OrderDate", "2013-10-01", "2013-10-31")) == [("1",), ("2",), ("4",)]
+    assert rows(dc.keys_with_int_term(postings, "SalespersonId", 31)) == [("1",), ("3",)]
+    assert rows(dc.keys_with_str_range(postings, "OrderDate", "2021-03-01", "2021-03-31")) == [("1",), ("2",), ("4",)]
     assert postings.where("index_name = 'OrderDate'").count() == 4
 
 
 def test_dates_and_lists(spark):
     _, orders, _ = frames(spark)
     parsed = {r.OrderId: (r.order_day, r.valid) for r in dc.order_dates(orders).collect()}
-    assert parsed[4] == ("2013-10-31", True) and parsed[5] == (None, False) and parsed[6] == (None, False)
+    assert parsed[4] == ("2021-03-31", True) and parsed[5] == (None, False) and parsed[6] == (None, False)
     lists = dict(rows(dc.salesperson_order_list(orders)))
-    assert lists[9000] == "1, 3" and lists[9003] == "6"
+    assert lists[31] == "1, 3" and lists[34] == "6"
     rev = {r.SalespersonId: (r.orders, r.revenue) for r in dc.salesperson_revenue(orders).collect()}
-    assert rev[9000] == (2, Decimal("490.96"))
+    assert rev[31] == (2, Decimal("7.55"))
 
 
 def test_documents_and_cascade(spark):

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from trivet.llm import leaks, mixing, near_duplicates, quality, secret_scan
 from trivet.llm.shipping import ship_package
-from trivet.llm.storage import stored
+from trivet.session import stored
 from trivet.sources.tables import read_table
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trivet.llm.storage import stored
+from trivet.session import stored
 
 
 def _pull(edges: DataFrame, small: bool) -> DataFrame:

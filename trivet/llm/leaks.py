@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trivet.llm.storage import stored
+from trivet.session import stored
 
 WINDOW = 8
 LEAST_WORDS = 5

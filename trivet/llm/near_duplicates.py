@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trivet.llm.components import components
-from trivet.llm.storage import stored
+from trivet.session import stored
 
 WORDS = 5
 SIMILARITY = 0.8

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trivet.llm.storage import stored
+from trivet.session import stored
 
 # Each pattern matches what its plain form in the comment does, without going back over a run
 # of characters that cannot match.

@@ -121,10 +121,12 @@ def disclosing_terms(docs: DataFrame, found: DataFrame) -> DataFrame:
         .withColumn("context", F.xxhash64("before", "after"))
     )
     inner = F.concat(F.regexp_replace("before", r"^[\p{L}\p{N}]+", ""), F.lit(" "), F.regexp_replace("after", r"[\p{L}\p{N}]+$", ""))
-    pairs = near.select("value", "context", F.explode(F.array_distinct(_words(inner))).alias("term"))
+    pairs = near.select("value", "before", "after", F.explode(F.array_distinct(_words(inner))).alias("term"))
     # Distinct words on both sides make a context different, not only a shifted edge.
+    # Edited copies of one text differ on one side only; contexts count as different on both.
+    contexts = F.least(F.countDistinct("before"), F.countDistinct("after"))
     likely = stored(
-        pairs.groupBy("value", "term").agg(F.countDistinct("context").alias("contexts")).where(F.col("contexts") >= LEAST_CONTEXTS), "likely-terms"
+        pairs.groupBy("value", "term").agg(contexts.alias("contexts")).where(F.col("contexts") >= LEAST_CONTEXTS), "likely-terms"
     )
     terms = likely.select("term").distinct()
     if likely.limit(BROADCAST_TERMS + 1).count() <= BROADCAST_TERMS:

@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-QUERY_BLOCK = 4096
+QUERY_BLOCK = 2048
 CANDIDATE_BLOCK = 2048
 
 

@@ -43,7 +43,9 @@ def build_index(df: DataFrame, key: str, column: str, term: str = "term") -> Dat
     return df.where(F.col(column).isNotNull()).select(F.col(column).alias(term), F.col(key))
 
 
-def write_index(postings: DataFrame, path: str, term: str = "term") -> None:
-    """Store postings range-partitioned and sorted by term, so Parquet min/max
-    statistics let an equality or range lookup skip most row groups."""
-    postings.repartitionByRange(F.col(term)).sortWithinPartitions(term).write.mode("errorifexists").parquet(path)
+def write_index(postings: DataFrame, path: str, *order: str) -> None:
+    """Store postings range-partitioned and sorted by ``order`` (default ``term``), so Parquet
+    min/max statistics let an equality or range lookup skip most row groups.  End the order
+    with the key to spread a term that has very many postings over several files."""
+    order = order or ("term",)
+    postings.repartitionByRange(*order).sortWithinPartitions(*order).write.mode("errorifexists").parquet(path)

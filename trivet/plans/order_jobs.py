@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from trivet.functions.json import encode_json
 from trivet.functions.values import day_of
 from trivet.operators import documents as dc
+from trivet.operators.keyed import write_index
 from trivet.operators.objects import TERM_TYPE
 from trivet.session import new_output_dir
 from trivet.sources.objects import read_objects, write_objects
@@ -147,6 +148,33 @@ def order_documents_job(spark: SparkSession, root: str) -> DataFrame:
     return store_order_documents(_buyers(spark, root), _orders(spark, root), _lines(spark, root), out)
 
 
+INDEX_ORDER = ["index_name", "int_term", "str_term", "key"]
+
+
+def remove_from_index(index: DataFrame, orders: DataFrame, removals: DataFrame) -> DataFrame:
+    """The postings left in a stored index when the orders of removed customers are gone."""
+    gone = orders.join(removals.select("CustomerId").distinct(), "CustomerId", "left_semi")
+    return index.join(gone.select(F.col("OrderId").cast("string").alias("key")), "key", "left_anti").select(*index.columns)
+
+
+def order_index_job(
+    spark: SparkSession, root: str, salesperson: int = 9000, first_day: str = "2024-10-01", last_day: str = "2024-10-31"
+) -> DataFrame:
+    """Store the order index, remove the removed customers' postings and look orders up in what is stored.
+
+    Returns ``(lookup, key)``: the orders of one ``salesperson`` and those of a range of days (``day``).
+    """
+    out = new_output_dir(spark, "order-index")
+    orders = _orders(spark, root)
+    write_index(dc.order_index_terms(orders), f"{out}/all", *INDEX_ORDER)
+    kept = remove_from_index(spark.read.parquet(f"{out}/all"), orders, read_table(spark, root, "customer_removals"))
+    write_index(kept, f"{out}/current", *INDEX_ORDER)
+    index = spark.read.parquet(f"{out}/current")
+    by_salesperson = dc.keys_with_int_term(index, "SalespersonId", salesperson)
+    by_day = dc.keys_with_str_range(index, "OrderDate", first_day, last_day)
+    return by_salesperson.select(F.lit("salesperson").alias("lookup"), "key").unionByName(by_day.select(F.lit("day").alias("lookup"), "key"))
+
+
 def remove_customers_cascade(spark: SparkSession, root: str) -> DataFrame:
     """Remove requested customers with their orders, lines, summaries and postings.
 
@@ -255,3 +283,10 @@ UNION ALL SELECT 'orders', CAST(OrderId AS VARCHAR), json FROM j
 UNION ALL SELECT 'order_summaries', CAST(CustomerId AS VARCHAR),
        CAST(to_json({{'CustomerId': CustomerId, 'Summaries': Summaries}}) AS VARCHAR) FROM s
 """
+
+_KEPT_SQL = "SELECT CAST(OrderId AS VARCHAR) FROM purchase_orders WHERE CustomerId NOT IN (SELECT CustomerId FROM customer_removals)"
+
+ORDER_INDEX_SQL = f"""
+SELECT 'salesperson' AS lookup, key FROM ({ORDERS_BY_SALESPERSON_SQL}) WHERE key IN ({_KEPT_SQL})
+UNION ALL SELECT 'day', key FROM ({ORDERS_BY_DATE_RANGE_SQL}) WHERE key IN ({_KEPT_SQL})
+"""

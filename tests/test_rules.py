@@ -10,8 +10,10 @@ from conftest import rows
 from trivet.functions.timeuuid import make_timeuuid, ticks_to_timestamp, timeuuid_ticks
 from trivet.functions.values import parse_utc_datetime
 from trivet.operators.graph import global_clustering_coefficient, triangle_count
-from trivet.operators.objects import state_changes
-from trivet.operators.telemetry import parse_ring_status
+from trivet.operators.objects import state_changes, update_objects
+from trivet.operators.telemetry import flatten_stats, node_outages, parse_ring_status
+from trivet.plans.object_jobs import typed_carts
+from trivet.sources.objects import read_bucket, read_objects, write_objects
 
 
 def test_time_uuids_keep_the_microsecond_in_any_year(spark):
@@ -52,3 +54,47 @@ def test_triangles_around_a_hub(spark):
     assert triangle_count(edges).first()[0] == 200
     one = global_clustering_coefficient(edges).first()
     assert (one.triangles, one.connected_triples) == (200, 400 * 399 // 2 + 400)
+
+
+def test_statistics_keep_numbers_as_written(spark):
+    body = r'{"a": 1.50, "b":-1e3, "c": "x \"7\" 1.50", "d": true, "e": null, "f": [1.0], "g": 100.0}'
+    df = spark.createDataFrame([(1, "n", "stats", body)], "capture_id long, node string, kind string, body string")
+    got = rows(flatten_stats(df), "metric", "text", "num")
+    assert got == [("a", "1.50", 1.5), ("b", "-1e3", -1000.0), ("c", 'x "7" 1.50', None), ("d", "true", None), ("e", "null", None), ("g", "100.0", 100.0)]
+
+
+def test_outages_start_once_a_node_was_listed(spark):
+    # Made-up reports of two observers: node 2 appears late, is down, missing, up, and missing at the end.
+    def report(*nodes):
+        return "Datacenter: one\n" + "".join(f"{code} 10.0.0.{i} 1 KiB 8 ? id-{i} r1\n" for code, i in nodes)
+
+    bodies = [report(("UN", 1)), report(("UN", 1), ("DN", 2)), report(("UN", 1)), "Datacenter: one\n", report(("UN", 1), ("UN", 2)), report(("UN", 1))]
+    times = [datetime(2024, 1, 1, hour) for hour in range(len(bodies))]
+    df = spark.createDataFrame(
+        [(i, "c", f"n{i % 2}", "ring_status", t, b) for i, (t, b) in enumerate(zip(times, bodies, strict=True))],
+        "capture_id long, cluster string, node string, kind string, captured_at timestamp, body string",
+    )
+    assert rows(node_outages(df), "address", "first_capture", "started_at", "ended_at", "reports") == [
+        ("10.0.0.2", 1, times[1], times[4], 2), ("10.0.0.2", 5, times[5], None, 1)
+    ]
+
+
+def test_stored_carts_and_empty_bucket_names(spark, tmp_path):
+    carts = {
+        "a": '{"customer": 5000000000, "lines": [{"sku": "x", "qty": 2}, 7, null, {"SKU": "y", "qty": 1.5}]}',
+        "b": '{"customer": "5", "lines": {}}', "c": '{"lines": []}', "d": '{"lines": [',
+    }
+    data = [("shop", "carts", k, v.encode()) for k, v in carts.items()] + [("shop", "", "e", b"1"), ("", "carts", "f", b"{}")]
+    objects = spark.createDataFrame(data, "bucket_type string, bucket string, key string, value binary")
+    write_objects(objects, str(tmp_path / "s"))
+    assert rows(read_objects(spark, str(tmp_path / "s")), "bucket_type", "bucket", "key")[:2] == [("", "carts", "f"), ("shop", "", "e")]
+    assert rows(read_bucket(spark, str(tmp_path / "s"), "", "shop"), "key") == [("e",)]
+    got = {r.key: (r.customer, r.lines) for r in typed_carts(read_bucket(spark, str(tmp_path / "s"), "carts", "shop")).collect()}
+    assert got == {"a": (5000000000, [("x", 2), None, None, (None, None)]), "b": (None, None), "c": (None, [])}
+
+
+def test_one_patch_applies_to_an_object(spark):
+    address = "bucket_type string, bucket string, key string"
+    base = spark.createDataFrame([("t", "b", "k", "old")], address + ", value string")
+    patches = spark.createDataFrame([("t", "b", "k", "z", 1), ("t", "b", "k", "a", 2)], address + ", patch string, at int")
+    assert rows(update_objects(base, patches, F.concat, order_by="at"), "value") == [("olda",)]

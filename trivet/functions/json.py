@@ -54,11 +54,11 @@ def json_string_field(doc: Column, name: str) -> Column:
     return F.when(variant_type(field) == "STRING", F.try_variant_get(field, "$", "string"))
 
 
-def json_int_field(doc: Column, name: str) -> Column:
-    """A field when it is a JSON integer that fits 32 bits, else null."""
+def json_int_field(doc: Column, name: str, kind: str = "int") -> Column:
+    """A field when it is a JSON integer that fits ``kind`` (32 bits, or 64 for ``bigint``), else null."""
     field = F.try_variant_get(doc, f"$.{name}", "variant")
     integral = variant_type(field).isin("BIGINT", "INT", "SMALLINT", "TINYINT")
-    return F.when(integral, F.try_variant_get(field, "$", "int"))
+    return F.when(integral, F.try_variant_get(field, "$", kind))
 
 
 def encode_json(doc: Column) -> Column:

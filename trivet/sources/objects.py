@@ -25,9 +25,11 @@ OBJECT_SCHEMA = T.StructType(
                 )
             ),
         ),
-        # Partition columns, declared as strings so a bucket named 007 stays "007".
         T.StructField("bucket_type", T.StringType()),
         T.StructField("bucket", T.StringType()),
+        # Folder names, declared as strings so a bucket named 007 stays "007".
+        T.StructField("in_type", T.StringType()),
+        T.StructField("in_bucket", T.StringType()),
     ]
 )
 
@@ -44,17 +46,20 @@ def to_objects(df: DataFrame, bucket: str, key, content_type: str, value, bucket
 
 
 def write_objects(objects: DataFrame, path: str) -> None:
-    """Store objects partitioned by bucket type and bucket in a new snapshot folder."""
-    objects.repartition("bucket_type", "bucket", "key").write.mode("errorifexists").partitionBy(
-        "bucket_type", "bucket"
-    ).parquet(path)
+    """Store objects in a new snapshot folder, in one folder for each bucket type and bucket.
+
+    The names stand in the rows too, since a folder can't have an empty name.
+    """
+    placed = objects.withColumns({"in_type": F.col("bucket_type"), "in_bucket": F.col("bucket")})
+    placed.repartition("bucket_type", "bucket", "key").write.mode("errorifexists").partitionBy("in_type", "in_bucket").parquet(path)
 
 
 def read_objects(spark: SparkSession, path: str) -> DataFrame:
     """Every object of a snapshot."""
-    return spark.read.schema(OBJECT_SCHEMA).parquet(path)
+    return spark.read.schema(OBJECT_SCHEMA).parquet(path).drop("in_type", "in_bucket")
 
 
 def read_bucket(spark: SparkSession, path: str, bucket: str, bucket_type: str = "default") -> DataFrame:
-    """One bucket of a snapshot; the filter on partition columns prunes the other folders."""
-    return read_objects(spark, path).where((F.col("bucket_type") == bucket_type) & (F.col("bucket") == bucket))
+    """One bucket of a snapshot; the other folders are not read."""
+    folder = (F.coalesce("in_type", F.lit("")) == bucket_type) & (F.coalesce("in_bucket", F.lit("")) == bucket)
+    return spark.read.schema(OBJECT_SCHEMA).parquet(path).where(folder).drop("in_type", "in_bucket")

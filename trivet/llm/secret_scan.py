@@ -185,18 +185,23 @@ def labelled_chains(text: str, longest: int = 20) -> list[tuple[list[list[int]],
 
 
 def learn_secrets(docs: DataFrame, max_rows: int = 2000, longest: int = 20_000, seed: int = 5) -> SecretField:
-    """Fit the field on at most ``max_rows`` texts that hold a digit, taken in the order of a seeded hash.
+    """Fit the field on at most ``max_rows`` different texts that hold a digit, taken in the order of a seeded hash.
 
     Texts of more than ``longest`` characters are not learnt from, which bounds the sample's size.
+    The texts are sought among about ``20 * max_rows`` rows, so that what is sorted for the sample
+    does not grow with the table.
     """
 
     @F.pandas_udf("array<struct<features: array<array<int>>, labels: array<int>>>")
     def examples(texts: pd.Series) -> pd.Series:
         return texts.map(lambda t: [{"features": x, "labels": y} for x, y in labelled_chains(t)[:50]])
 
+    share = min(1.0, 20 * max_rows / max(1, docs.count()))
+    last = min(int(share * 2**64) - 2**63, 2**63 - 1)  # hashes are spread evenly over 64 signed bits
     sample = (
-        docs.where((F.length("text") <= longest) & F.col("text").rlike("[0-9]"))
-        .select("text", F.xxhash64("text", F.lit(seed)).alias("order"))
+        docs.select("text", F.xxhash64("text", F.lit(seed)).alias("order"))
+        .where((F.col("order") <= last) & (F.length("text") <= longest) & F.col("text").rlike("[0-9]"))
+        .distinct()
         .orderBy("order", "text")
         .limit(max_rows)
         .select(F.explode(examples("text")).alias("e"))

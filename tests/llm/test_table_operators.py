@@ -94,6 +94,17 @@ def test_near_duplicates_equal_brute_force(spark, monkeypatch):
     assert kept.count() == len({c for _, c, _ in jaccard_classes(texts)}) and kept.columns == ["doc_id", "text", "source", "root"]
 
 
+def test_variants_of_a_large_group_keep_their_links(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BUCKET", 20)
+    texts = []
+    for group in (554, 1255, 1896):  # 30 texts that differ in the last word, and one at similarity 0.81 to all of them
+        base = [f"g{group}w{i}" for i in range(100)]
+        texts += [" ".join([*base, f"end{i}"]) for i in range(30)]
+        texts.append(" ".join([*base[:40], *(f"new{i}" for i in range(5)), *base[45:], "end"]))
+    got = near_duplicates.near_duplicates(documents(spark, texts))
+    assert sorted(map(tuple, got.collect())) == [(i, i - i % 31, 30) for i in range(len(texts))]
+
+
 def test_components_of_a_long_path(spark):
     order = list(range(60))
     random.Random(2).shuffle(order)

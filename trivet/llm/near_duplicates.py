@@ -7,8 +7,10 @@ at least 0.8.  The join works on distinct texts:
    a text's set, so that similar texts mostly choose the same.  Buckets that are still large
    are split again on the next sampled shingle.  Small buckets are compared by brute force on
    sketches; a bucket that no shingle splits is dealt to several tasks, each with the same
-   few texts of it to hold the parts together.  Ten runs leave a chance below one in a
-   million that a pair at the threshold never meets in a first split.
+   few texts of it to hold the parts together.  Ten runs leave a chance of one in ten million
+   that a pair at the threshold never meets in a first split.  Texts from large buckets, which
+   later splits can part again, take 17 further runs, so that a pair that has to agree at all
+   four splits is still missed with a chance below one in a million.
 2. Texts connected by these comparisons form a group of suspects.  Within each group every
    pair is compared exactly, in tiles of bounded size that return one row for each text.
 
@@ -29,16 +31,17 @@ from trivet.session import stored
 WORDS = 5
 SIMILARITY = 0.8
 RUNS = 10
+FURTHER_RUNS = 17  # (1 - 0.8**4) ** 27 < 1e-6
 LEVELS = 4
-SUSPECT = 0.55  # least share of equal sketch values; at similarity 0.8 one pair in 5,000 has fewer
+SUSPECT = 0.55  # least share of equal sketch values; at similarity 0.8 fewer than one pair in a million has less
 BUCKET = 256
 TILE_TEXTS = 1024
 TILE_SHINGLES = 1_000_000
 COMMON = 8  # shingles in more texts of a tile than this are compared by a matrix product
 
 _random = np.random.default_rng(20)
-FACTORS = _random.integers(1, 2**63, RUNS * LEVELS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-OFFSETS = _random.integers(0, 2**63, RUNS * LEVELS, dtype=np.uint64)
+FACTORS = _random.integers(1, 2**63, (RUNS + FURTHER_RUNS) * LEVELS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+OFFSETS = _random.integers(0, 2**63, (RUNS + FURTHER_RUNS) * LEVELS, dtype=np.uint64)
 PLACES = _random.integers(1, 2**63, WORDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -71,8 +74,8 @@ def sketch(shingles: np.ndarray) -> np.ndarray:
 
 def paths(values: np.ndarray) -> np.ndarray:
     """For each run, the hashes of its first 1, 2, ... sampled shingles."""
-    by_run = values.astype(np.uint64).reshape(RUNS, LEVELS)
-    path, found = np.arange(1, RUNS + 1, dtype=np.uint64) * MIX, []
+    by_run = values.astype(np.uint64).reshape(-1, LEVELS)
+    path, found = np.arange(1, len(by_run) + 1, dtype=np.uint64) * MIX, []
     for level in range(LEVELS):
         path = (path ^ (path >> np.uint64(31))) * PLACES[0] + by_run[:, level] * MIX
         found.append(path)
@@ -105,7 +108,8 @@ def _sketched(docs: DataFrame) -> DataFrame:
         for w in words:
             shingles = shingle_set(w)
             values = sketch(shingles)
-            rows.append((len(shingles), values.tobytes(), paths(values).tolist()))
+            # Half of each value is enough to compare texts.
+            rows.append((len(shingles), values.astype(np.uint16).tobytes(), paths(values).tolist()))
         return pd.DataFrame(rows, columns=["shingles", "sketch", "paths"])
 
     described = docs.where("text_id is not null").select("text_id", "doc_id", describe(word_hashes(F.col("text"))).alias("d"))
@@ -118,7 +122,7 @@ def _sketched(docs: DataFrame) -> DataFrame:
 
 def _buckets(texts: DataFrame) -> DataFrame:
     """Texts that share a path: ``bucket, part, text_id``, with at most some 256 to a part."""
-    active = texts.select("text_id", F.explode("paths").alias("path"))
+    active = texts.select("text_id", F.explode(F.slice("paths", 1, RUNS)).alias("path"))
     found = None
     for level in range(1, LEVELS + 1):
         bucket = F.element_at("path", level)
@@ -131,6 +135,9 @@ def _buckets(texts: DataFrame) -> DataFrame:
         active = shared.where(F.col("size") > BUCKET).select("text_id", "path")
         if last or active.isEmpty():
             break
+        if level == 1:
+            further = F.explode(F.slice("paths", RUNS + 1, FURTHER_RUNS)).alias("path")
+            active = active.unionByName(texts.join(active.select("text_id").distinct(), "text_id").select("text_id", further))
     parts = F.ceil(F.col("size") / BUCKET)
     dealt = found.select("bucket", F.pmod(F.xxhash64("text_id", "bucket"), parts).alias("part"), "text_id")
     # The same few texts go to every part of a large bucket and so connect the parts.
@@ -151,7 +158,7 @@ def _suspects(texts: DataFrame) -> DataFrame:
     def compare(buckets: pd.Series) -> pd.Series:
         def links(members: list) -> list[dict]:
             ids = [m["text_id"] for m in members]
-            values = np.frombuffer(b"".join(m["sketch"] for m in members), np.uint32).reshape(len(ids), -1)
+            values = np.frombuffer(b"".join(m["sketch"] for m in members), np.uint16).reshape(len(ids), -1)
             least = SUSPECT * values.shape[1]
             if len(ids) == 2:
                 return [{"a": ids[0], "b": ids[1]}] if (values[0] == values[1]).sum() >= least else []

@@ -152,6 +152,13 @@ def plain_spans(text):
     return ",".join(f"{k}:{m.start()}:{m.end()}" for k, p in PLAIN.items() for m in re.finditer(p, text or "") if valid(k, m[0]))
 
 
+def test_leaks_with_a_changed_word_are_found(spark):
+    item = "The farmer walked to the old market with the brown horse because the farmer wanted to sell the young calf before the cold winter came to the valley"
+    edited = item.replace("because the farmer", "because the widow")
+    found = leaks.find_leaks(documents(spark, [item, edited]), spark.createDataFrame([(1, item)], "item_id long, text string"))
+    assert sorted((r.doc_id, r.n_words, r.exact) for r in found.collect()) == [(0, 28, True), (1, 28, True)]
+
+
 def test_identifiers_equal_the_plain_patterns(spark):
     rng = random.Random(6)
     # Made-up identifiers and fragments of them.

@@ -2,10 +2,11 @@
 
 Texts are reduced to templates: words lower-cased, numbers, units and names inside sentences
 replaced by typed placeholders.  Windows of eight template words of the benchmark are
-hash-joined with those of the documents.  Where at least four windows follow each other, the
-passage is read again and its slots are checked: a value of the question must stand for one
-value in the document throughout, and the other way round.  So a question asked again with
-new figures is found, and an unrelated sentence of the same build mostly is not.
+hash-joined with those of the documents.  Where at least four windows match in line, the
+passage is read again.  It counts if as many windows are equal word for word, or if the slots
+in the matched windows agree: a value of the question must stand for one value in the document
+throughout, and the other way round.  So a question asked again with new figures is found, also
+if some of its other words are changed, and an unrelated sentence of the same build mostly is not.
 
 Only built-in functions are used.  Documents without words match nothing.  Benchmark items
 of fewer than eight words are too short to tell from chance and are left out, as are
@@ -40,6 +41,10 @@ def template_words(text: Column) -> Column:
     return F.split(F.trim(F.regexp_replace(marked, r"[^\p{L}\p{N}^]+", " ")), " ")
 
 
+def _fills_slot(word: Column) -> Column:
+    return ((word >= "0") & (word < ":")) | F.startswith(word, F.lit("^")) | word.isin(UNITS)
+
+
 def _template(words: Column) -> Column:
     """A number for each word: its type if it fills a slot, else its hash."""
 
@@ -95,8 +100,8 @@ def leaked_texts(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         searched.select("key", F.posexplode_outer("windows").alias("place", "window"))
         .join(windows, "window")
         .groupBy("key", "item_id", (F.col("place") - F.col("at")).alias("shift"))
-        .agg(F.countDistinct("at").alias("matched"), F.min("at").alias("first"), F.max("at").alias("last"), F.min("enough").alias("enough"))
-        .where("matched >= enough")
+        .agg(F.collect_set("at").alias("matched"), F.min("at").alias("first"), F.max("at").alias("last"), F.min("enough").alias("enough"))
+        .where(F.size("matched") >= F.col("enough"))
     )
     passages = stored(aligned, "passages")
     # The few texts with passages are read again to compare the words in the slots.
@@ -105,18 +110,22 @@ def leaked_texts(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     sides = (
         passages.join(texts.select("key", template_words(F.col("text")).alias("found")), "key")
         .join(benchmark.select("item_id", template_words(F.col("text")).alias("asked")), "item_id")
-        .select(
-            "key",
-            "item_id",
-            length.alias("n_words"),
-            F.slice("asked", F.col("first") + 1, length).alias("asked"),
-            F.slice("found", F.col("first") + F.col("shift") + 1, length).alias("found"),
-        )
-        .withColumn("values", F.size(F.array_distinct(F.arrays_zip("asked", "found"))))
+        .withColumn("asked", F.slice("asked", F.col("first") + 1, length))
+        .withColumn("found", F.slice("found", F.col("first") + F.col("shift") + 1, length))
+        .withColumn("pairs", F.arrays_zip("asked", "found"))
+        .withColumn("windows", F.transform("matched", lambda at: F.slice("pairs", at - F.col("first") + 1, F.lit(WINDOW))))
+        .withColumn("slots", F.filter(F.array_distinct(F.flatten("windows")), lambda p: _fills_slot(p["asked"])))
+        .select("key", "item_id", length.alias("n_words"), "enough", "windows", "slots")
     )
-    consistent = (F.size(F.array_distinct("asked")) == F.col("values")) & (F.size(F.array_distinct("found")) == F.col("values"))
-    return sides.where(consistent).groupBy("key", "item_id").agg(
-        F.max("n_words").alias("n_words"), F.bool_or(F.col("asked") == F.col("found")).alias("exact")
+
+    def same(pairs: Column | str) -> Column:
+        return F.forall(pairs, lambda p: p["asked"] == p["found"])
+
+    literal = F.size(F.filter("windows", same)) >= F.col("enough")
+    values = F.size("slots")
+    consistent = (F.size(F.array_distinct("slots.asked")) == values) & (F.size(F.array_distinct("slots.found")) == values)
+    return sides.where(literal | consistent).groupBy("key", "item_id").agg(
+        F.max("n_words").alias("n_words"), F.bool_or(same("slots")).alias("exact")
     )
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trivet.llm import leaks, mixing, near_duplicates, neighbours, page_text, personal_data, quality, secret_scan, token_counts
+from trivet.llm import alignment, filter_audit, leaks, mixing, near_duplicates, neighbours, packing, page_text, personal_data, quality, secret_scan, token_counts
 from trivet.llm.shipping import ship_package
 from trivet.session import stored
 from trivet.sources.tables import read_table
@@ -86,3 +86,34 @@ def personal_data_in_documents(spark: SparkSession, root: str) -> DataFrame:
         F.sha2(personal_data.written_spans(direct), 256).alias("base_sha256"),
         personal_data.written_spans(personal_data.KINDS).alias("spans"),
     )
+
+
+def packed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document in pieces, packed into sequences of 4096 tokens, with a checksum of each piece's ids."""
+    ship_package(spark)
+    pieces = packing.pack_documents(read_table(spark, root, "documents"))
+    return pieces.select(
+        "doc_id",
+        "start",
+        (F.octet_length("ids") / 4).cast("long").alias("length"),
+        F.crc32("ids").alias("ids_crc32"),
+        "doc_tokens",
+        "sequence_id",
+        "offset",
+    )
+
+
+def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """What five filters remove from each source, in every order that they can be applied in."""
+    ship_package(spark)
+    return filter_audit.audit_documents(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
+
+
+def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, and how usual its pairs of tokens are."""
+    ship_package(spark)
+    aligned = alignment.align_texts(read_table(spark, root, "documents"), *alignment.tokenizer_files())
+    linked = F.size("ids_a").cast("long")
+    groups = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    narrow = aligned.select("doc_id", "n_a", "n_b", linked.alias("n_groups"), linked.alias("n_links"), groups.alias("groups_sha256"), "ids_a", "ids_b")
+    return alignment.link_strengths(narrow).select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

@@ -30,7 +30,7 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 # Runs of white space that the fast encoder's matcher can't backtrack over.
 LONG_SPACE = re.compile(r"\s{500}")
 BYTE_PIECE = re.compile("<0x([0-9A-F]{2})>")
-BYTES_AT_ONCE = 1_000_000
+BYTES_AT_ONCE = 200_000
 ROWS_AT_ONCE = 100_000
 
 

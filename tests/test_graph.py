@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from conftest import rows
 from trivet.operators import graph as g
-from trivet.plans.graph_jobs import count_triangles_to_text
-from trivet.sources.text import read_edge_text, read_pairs
+from trivet.plans.graph_jobs import count_triangles_in_files
+from trivet.session import stored
+from trivet.sources.text import number_lines, read_lines, read_pairs
 
 # The eight-line graph: a reversed edge (6,1) and a reversed repeat (2,1).
 EIGHT = [(1, 2), (2, 3), (1, 3), (1, 4), (2, 4), (1, 5), (6, 1), (2, 1)]
@@ -52,17 +53,25 @@ def test_eight_edge_golden(spark):
     assert g.triangle_count(e).first()["triangles"] == 2
 
 
-def test_text_job_writes_triangle_line(spark, tmp_path):
+def test_files_to_triangle_line_and_rejects(spark, tmp_path):
     src = tmp_path / "in"
     src.mkdir()
     (src / "part-0.txt").write_text("\n".join(f"{a}    {b}" for a, b in EIGHT[:5]))
-    (src / "part-1.txt").write_text("\n".join(f"{a}    {b}" for a, b in EIGHT[5:]) + "\n\nnot an edge\n")
-    text = read_edge_text(spark, [str(src / "part-0.txt"), str(src / "part-1.txt")], line_numbers=True)
+    (src / "part-1.txt").write_bytes(b"\r".join(b"%d\t%d" % pair for pair in EIGHT[5:]) + b"\r\r \t\rnot an edge\r7")
+    (src / "part-2.txt").write_bytes(b"")
+    (src / "part-3.txt").write_bytes(b"# note\r\n\r\n1 2 9\r\n+3 04\r\n1 1.5\r\n1 99999999999999999999\r\n")
     out = str(tmp_path / "out")
-    assert count_triangles_to_text(text, out).first()["triangles"] == 2
-    assert [r.value for r in spark.read.text(f"{out}/count").collect()] == ["Triangle\t2"]
-    rejects = spark.read.parquet(f"{out}/rejects").collect()
-    assert [(r.line, r.reason, r.line_no) for r in rejects] == [("not an edge", "not_integer", 5)]
+    paths = [str(src / f"part-{i}.txt") for i in range(4)]
+    assert count_triangles_in_files(spark, paths, out).first()["triangles"] == 4  # 3-4 closes two more
+    assert [r.value for r in spark.read.text(f"{out}/count").collect()] == ["Triangle\t4"]
+    rejects = {(r.file[-5], r.line_no): (r.line, r.reason) for r in spark.read.parquet(f"{out}/rejects").collect()}
+    assert rejects == {
+        ("1", 6): ("not an edge", "not_integer"),
+        ("1", 7): ("7", "too_few_tokens"),
+        ("3", 1): ("# note", "not_integer"),
+        ("3", 5): ("1 1.5", "not_integer"),
+        ("3", 6): ("1 99999999999999999999", "not_integer"),
+    }
 
 
 @pytest.mark.parametrize("pairs", [[], [(1, 2), (2, 3)], [(0, i) for i in range(1, 30)]])
@@ -192,19 +201,20 @@ def test_edges_from_lines_fail_or_drop(spark):
         g.edges_from_lines(bad).collect()
 
 
-def test_line_numbers_across_file_splits(spark, tmp_path):
+@pytest.mark.parametrize("end", ["\n", "\r", "\r\n"])
+def test_line_numbers_across_file_splits(spark, tmp_path, end):
     path = tmp_path / "big.txt"
-    texts = [f"{i}   {i + 1}" if i % 97 else "bad line\r" for i in range(1, 5001)]
-    path.write_text("\n".join(texts) + "\n")
+    texts = [f"{i}   {i + 1}" if i % 97 else "" for i in range(1, 5001)]
+    path.write_bytes((end.join(texts) + end).encode())
     old = spark.conf.get("spark.sql.files.maxPartitionBytes")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
     try:
-        splits = spark.read.text(str(path)).select(F.input_file_block_start()).distinct().count()
-        assert splits > 5
-        numbered = {r.line_no: r.line for r in read_edge_text(spark, str(path), line_numbers=True).collect()}
+        lines = stored(read_lines(spark, str(path)), "lines")
+        assert lines.select("block").distinct().count() > 5
+        numbered = sorted((r.line_no, r.line) for r in number_lines(lines, lines).collect())
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
-    assert numbered == {i + 1: t for i, t in enumerate(texts)}
+    assert numbered == list(enumerate(texts, 1))
 
 
 def test_read_pairs_splits_at_first_tab(spark, tmp_path):

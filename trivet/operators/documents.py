@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from trivet.functions.json import encode_json
 from trivet.functions.values import CENTS, day_of, join_strings, parse_utc_datetime, to_cents
+from trivet.operators.feed import clustering_order
+from trivet.session import stored
 
 ORDER_COLUMNS = ["OrderId", "CustomerId", "SalespersonId", "Total", "OrderDate"]
 CUSTOMER_COLUMNS = ["CustomerId", "Name", "Address", "City", "State", "Zip", "Phone", "CreatedDate"]
@@ -135,6 +137,22 @@ def salesperson_revenue(orders: DataFrame) -> DataFrame:
     )
 
 
+def bought_together(lines: DataFrame, limit: int = 10) -> DataFrame:
+    """The ``limit`` items most often bought in the same orders as each item.
+
+    Returns ``(item, rank, companion, orders)``; ties go to the companion that sorts first.  An
+    item counts once an order.  The pairs of an order are made once, in one direction, and counted
+    before they are turned round.  The items of the orders are written first, so that adaptive
+    execution can split an order with very many of them.
+    """
+    items = stored(lines.select("OrderId", "ItemId").distinct(), "order-items")
+    a, b = items.select("OrderId", F.col("ItemId").alias("a")), items.select("OrderId", F.col("ItemId").alias("b"))
+    pairs = a.join(b, "OrderId").where("a < b").groupBy("a", "b").agg(F.count("*").alias("orders"))
+    ways = F.array(F.struct(F.col("a").alias("item"), F.col("b").alias("companion")), F.struct(F.col("b").alias("item"), F.col("a").alias("companion")))
+    ranked = clustering_order(pairs.select("orders", F.inline(ways)), ["item"], [F.desc("orders"), "companion"], limit)
+    return ranked.select("item", "rank", "companion", "orders")
+
+
 def removal_targets(removals: DataFrame, customers: DataFrame, orders: DataFrame) -> DataFrame:
     """Documents removed with the requested customers: the customer, its orders, its summary.
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trivet.functions.timeuuid import make_timeuuid, ticks_to_timestamp, timeuuid_ticks
+from trivet.session import stored
 
 
 def latest_accounts(accounts: DataFrame) -> DataFrame:
@@ -162,6 +163,52 @@ def mutual_follows(friends: DataFrame) -> DataFrame:
     )
 
 
+def follow_suggestions(events: DataFrame, limit: int = 10) -> DataFrame:
+    """Up to ``limit`` accounts for each user to follow, as ``(username, rank, suggestion, shared)``.
+
+    ``shared`` counts the accounts that the user follows and that follow the suggestion; ties go to
+    the name that sorts first.  Accounts that the user follows already travel with the counts as
+    marked rows, which saves a second shuffle to take them out.  The follow pairs are written
+    first, so that adaptive execution can split an account with very many follows on both sides.
+    """
+    pairs = stored(events.select("follower", "followee").distinct(), "follow-pairs")
+    via = pairs.select("follower", F.col("followee").alias("_via"))
+    theirs = pairs.select(F.col("follower").alias("_via"), F.col("followee").alias("suggestion"))
+    found = via.join(theirs, "_via").select(F.col("follower").alias("username"), "suggestion", F.lit(False).alias("_followed"))
+    known = pairs.select(F.col("follower").alias("username"), F.col("followee").alias("suggestion"), F.lit(True).alias("_followed"))
+    counted = found.unionByName(known).where("username != suggestion").groupBy("username", "suggestion").agg(
+        F.count(F.lit(1)).alias("shared"), F.max("_followed").alias("_followed")
+    )
+    ranked = clustering_order(counted.where("not _followed"), ["username"], [F.desc("shared"), "suggestion"], limit)
+    return ranked.select("username", "rank", "suggestion", "shared")
+
+
+# A word is a run of letters, combining marks and decimal digits.
+WORD_PATTERN = r"[\p{L}\p{M}\p{Nd}]+"
+
+
+def trending_words(posts: DataFrame, limit: int = 10) -> DataFrame:
+    """The words of each UTC day that most more authors used than the day before.
+
+    Returns ``(day, rank, word, authors, before)``: ``authors`` counts the users of the lower-case
+    word that day, ``before`` those of the previous day.  Only words that gained authors are
+    ranked; ties go to more authors, then to the word that sorts first.  Each day's counts are also
+    sent to the next day, where they meet its own, so no table is joined with itself.
+    """
+    instant = ticks_to_timestamp(timeuuid_ticks(F.col("time")))
+    words = F.array_distinct(F.regexp_extract_all(F.lower("body"), F.lit(WORD_PATTERN), F.lit(0)))
+    said = distinct_posts(posts).select(F.to_date(instant).alias("day"), "username", F.explode(words).alias("word")).distinct()
+    counts = said.groupBy("day", "word").agg(F.count("*").alias("n"))
+    both = F.array(
+        F.struct(F.col("day").alias("day"), F.col("n").alias("authors"), F.lit(0).cast("long").alias("before")),
+        F.struct(F.date_add("day", 1).alias("day"), F.lit(0).cast("long").alias("authors"), F.col("n").alias("before")),
+    )
+    daily = counts.select("word", F.inline(both)).groupBy("day", "word").agg(F.sum("authors").alias("authors"), F.sum("before").alias("before"))
+    order = [F.desc(F.col("authors") - F.col("before")), F.desc("authors"), "word"]
+    ranked = clustering_order(daily.where("authors > before"), ["day"], order, limit)
+    return ranked.select("day", "rank", "word", "authors", "before")
+
+
 def decode_post_times(posts: DataFrame) -> DataFrame:
     """Ticks and instant carried by each distinct post's time UUID."""
     p = distinct_posts(posts).select("tweet_id", timeuuid_ticks(F.col("time")).alias("ticks"))

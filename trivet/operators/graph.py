@@ -22,12 +22,13 @@ from trivet.session import materialize, stored
 
 # ---------------------------------------------------------------- parsing
 
-def classify_edge_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
+def classify_edge_lines(lines: DataFrame, line_col: str = "line", keep_blank: bool = False) -> DataFrame:
     """Tokenise each line and decide whether it is an edge.
 
     Adds ``src``, ``dst`` (null unless accepted) and ``reason``: null for an
     accepted line, ``too_few_tokens`` for a line with exactly one token and
-    ``not_integer`` otherwise.  Lines without any token are dropped.
+    ``not_integer`` otherwise.  Lines without any token are dropped, or kept
+    with the reason ``blank`` if ``keep_blank`` is set.
 
     The tokens are computed inside a generator, so later filters on ``src``
     or ``dst`` run on the parsed values instead of being pushed down as
@@ -41,10 +42,10 @@ def classify_edge_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     )
     tokenised = lines.select(*lines.columns, F.inline(F.array(parsed)))
     n = F.col("_n")
-    reason = F.when(n == 1, F.lit("too_few_tokens")).when(
+    reason = F.when(n == 0, F.lit("blank")).when(n == 1, F.lit("too_few_tokens")).when(
         F.col("_a").isNull() | F.col("_b").isNull(), F.lit("not_integer")
     )
-    return tokenised.where(n > 0).select(
+    return (tokenised if keep_blank else tokenised.where(n > 0)).select(
         *lines.columns,
         F.when(reason.isNull(), F.col("_a")).alias("src"),
         F.when(reason.isNull(), F.col("_b")).alias("dst"),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trivet.operators import feed as fd
+from trivet.operators import ranks
 from trivet.operators.ranking import rank_within
 from trivet.session import materialize, new_output_dir
 from trivet.sources.keyed import write_keyed
@@ -102,6 +103,22 @@ def mutual_follows(spark: SparkSession, root: str) -> DataFrame:
     return fd.mutual_follows(feed_friends(spark, root))
 
 
+def account_rank(spark: SparkSession, root: str) -> DataFrame:
+    """Influence of every account in the follow graph; all scores sum to 1."""
+    follows = read_table(spark, root, "follow_events").select(F.col("follower").alias("src"), F.col("followee").alias("dst"))
+    return ranks.link_ranks(follows).select(F.col("vertex").alias("username"), "score")
+
+
+def follow_suggestions(spark: SparkSession, root: str) -> DataFrame:
+    """Up to ten accounts for each user to follow, by how many of those they follow do."""
+    return fd.follow_suggestions(read_table(spark, root, "follow_events"), limit=10)
+
+
+def trending_words(spark: SparkSession, root: str) -> DataFrame:
+    """For each day, the ten words in posts whose use rose most since the day before."""
+    return fd.trending_words(_posts(spark, root), limit=10)
+
+
 def post_time_decode(spark: SparkSession, root: str) -> DataFrame:
     """Instant carried by each post's time UUID."""
     return fd.decode_post_times(_posts(spark, root))
@@ -252,3 +269,29 @@ UNION ALL SELECT 'timeline', count(*) FROM ({FEED_TIMELINE_SQL})
 """
 
 TIMELINE_SIZES_SQL = _TIMELINE_SQL + "SELECT username, CAST(count(*) AS BIGINT) AS entries FROM tl GROUP BY username"
+
+FOLLOW_SUGGESTIONS_SQL = """
+WITH f AS (SELECT DISTINCT follower AS u, followee AS v FROM follow_events)
+, shared AS (
+  SELECT a.u, b.v AS suggestion, count(*) AS shared FROM f a JOIN f b ON b.u = a.v
+  WHERE b.v <> a.u AND NOT EXISTS (SELECT 1 FROM f x WHERE x.u = a.u AND x.v = b.v) GROUP BY ALL
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY u ORDER BY shared DESC, suggestion) AS rank FROM shared
+)
+SELECT u AS username, rank::INT AS rank, suggestion, shared FROM ranked WHERE rank <= 10
+"""
+
+TRENDING_WORDS_SQL = POST_TIME_DECODE_SQL.replace("SELECT tweet_id, ticks, make_timestamp", ", w AS (SELECT tweet_id, make_timestamp") + r"""
+), said AS (
+  SELECT DISTINCT posted_at::DATE AS day, username,
+         unnest(regexp_extract_all(lower(body), '[\p{L}\p{M}\p{Nd}]+')) AS word
+  FROM w JOIN (SELECT DISTINCT tweet_id, username, body FROM posts) USING (tweet_id)
+), n AS (SELECT day, word, count(*) AS authors FROM said GROUP BY ALL)
+, rose AS (
+  SELECT n.day, n.word, n.authors, coalesce(b.authors, 0) AS before
+  FROM n LEFT JOIN n b ON b.word = n.word AND b.day = n.day - 1 WHERE n.authors > coalesce(b.authors, 0)
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY day ORDER BY authors - before DESC, authors DESC, word) AS rank FROM rose
+)
+SELECT day, rank::INT AS rank, word, authors, before FROM ranked WHERE rank <= 10
+"""

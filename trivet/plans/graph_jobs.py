@@ -1,14 +1,15 @@
-"""Graph jobs over the ``edge_lines`` table (lines of edge-list text files)."""
+"""Graph jobs over edge-list text: files, the lines in ``edge_lines``, and whole texts in ``edge_text``."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trivet.operators import connected, truss
 from trivet.operators import graph as g
-from trivet.session import materialize, new_output_dir
+from trivet.session import materialize, new_output_dir, stored
 from trivet.sources.tables import read_table
-from trivet.sources.text import decode_key, encode_key, read_pairs, write_pairs
+from trivet.sources.text import decode_key, encode_key, number_lines, read_lines, read_pairs, write_pairs
 
 
 def _lines(spark: SparkSession, root: str) -> DataFrame:
@@ -19,6 +20,13 @@ def _edges(spark: SparkSession, root: str) -> DataFrame:
     return g.parse_edge_lines(_lines(spark, root)).select("src", "dst")
 
 
+def write_triangle_count(edges: DataFrame, path: str) -> DataFrame:
+    """Write the triangles of ``edges`` as one text line, ``Triangle<TAB>n``, and read the count back."""
+    write_pairs(g.triangle_count(edges).coalesce(1), F.lit("Triangle"), F.col("triangles"), path)
+    back = read_pairs(edges.sparkSession, path)
+    return back.where(F.col("key") == "Triangle").select(F.col("value").cast("bigint").alias("triangles"))
+
+
 def count_triangles_to_text(lines: DataFrame, output_path: str) -> DataFrame:
     """Count triangles of edge-list lines, quarantine bad lines, write ``Triangle<TAB>n``.
 
@@ -27,7 +35,6 @@ def count_triangles_to_text(lines: DataFrame, output_path: str) -> DataFrame:
     ids, plus the text of rejected lines only, are materialized and feed both
     outputs.  Returns the count read back from the text.
     """
-    spark = lines.sparkSession
     classified = g.classify_edge_lines(lines).select(
         "file", "line_no", "src", "dst", "reason", F.when(F.col("reason").isNotNull(), F.col("line")).alias("line")
     )
@@ -35,10 +42,20 @@ def count_triangles_to_text(lines: DataFrame, output_path: str) -> DataFrame:
     parsed.where(F.col("reason").isNotNull()).select("file", "line_no", "line", "reason").write.parquet(
         f"{output_path}/rejects"
     )
-    count = g.triangle_count(parsed.where(F.col("reason").isNull()).select("src", "dst"))
-    write_pairs(count.coalesce(1), F.lit("Triangle"), F.col("triangles"), f"{output_path}/count")
-    back = read_pairs(spark, f"{output_path}/count")
-    return back.where(F.col("key") == "Triangle").select(F.col("value").cast("bigint").alias("triangles"))
+    return write_triangle_count(parsed.where(F.col("reason").isNull()).select("src", "dst"), f"{output_path}/count")
+
+
+def count_triangles_in_files(spark: SparkSession, paths: str | list[str], output_path: str) -> DataFrame:
+    """Count the triangles of edge-list text files; the outputs are those of :func:`count_triangles_to_text`.
+
+    ``file`` of a rejected line is the URI that Spark read it from.
+    """
+    classified = g.classify_edge_lines(read_lines(spark, paths), keep_blank=True)
+    rejected = F.col("reason") != "blank"
+    parsed = stored(classified.withColumn("line", F.when(rejected, F.col("line"))), "edge-lines")
+    rejects = number_lines(parsed.where(rejected).drop("src", "dst"), parsed)
+    rejects.select("file", "line_no", "line", "reason").write.parquet(f"{output_path}/rejects")
+    return write_triangle_count(parsed.where(F.col("reason").isNull()).select("src", "dst"), f"{output_path}/count")
 
 
 def triangle_count_job(spark: SparkSession, root: str) -> DataFrame:
@@ -46,6 +63,17 @@ def triangle_count_job(spark: SparkSession, root: str) -> DataFrame:
     return count_triangles_to_text(_lines(spark, root), new_output_dir(spark, "triangle-count"))
 
 
+def connected_components(spark: SparkSession, root: str) -> DataFrame:
+    """The connected part of the graph in ``edge_text`` that each vertex belongs to."""
+    texts = read_table(spark, root, "edge_text").select(F.explode(F.split("content", "\r\n|\r|\n")).alias("line"))
+    return connected.components(g.edges_from_lines(texts, on_error="drop"))
+
+
+def truss_numbers(spark: SparkSession, root: str) -> DataFrame:
+    """How firmly triangles hold each edge of ``edge_lines``."""
+    return truss.truss_numbers(_edges(spark, root))
+
+
 def parse_edge_lines(spark: SparkSession, root: str) -> DataFrame:
     """Accepted edge-list lines as 64-bit ``(src, dst)`` with their file and line number."""
     return g.parse_edge_lines(_lines(spark, root)).select("file", "line_no", "src", "dst")

@@ -82,6 +82,11 @@ def salesperson_revenue(spark: SparkSession, root: str) -> DataFrame:
     return dc.salesperson_revenue(_orders(spark, root))
 
 
+def bought_together(spark: SparkSession, root: str) -> DataFrame:
+    """The ten items most often bought in the same orders as each item."""
+    return dc.bought_together(_lines(spark, root), limit=10)
+
+
 def order_documents(customers: DataFrame, orders: DataFrame, lines: DataFrame) -> DataFrame:
     """All documents to store as ``(bucket, key, doc, index_terms)``.
 
@@ -290,3 +295,12 @@ ORDER_INDEX_SQL = f"""
 SELECT 'salesperson' AS lookup, key FROM ({ORDERS_BY_SALESPERSON_SQL}) WHERE key IN ({_KEPT_SQL})
 UNION ALL SELECT 'day', key FROM ({ORDERS_BY_DATE_RANGE_SQL}) WHERE key IN ({_KEPT_SQL})
 """
+
+BOUGHT_TOGETHER_SQL = """
+WITH i AS (SELECT DISTINCT OrderId, ItemId FROM order_lines)
+, pairs AS (
+  SELECT a.ItemId AS item, b.ItemId AS companion, count(*) AS orders
+  FROM i a JOIN i b ON a.OrderId = b.OrderId AND a.ItemId <> b.ItemId GROUP BY ALL
+), ranked AS (SELECT *, row_number() OVER (PARTITION BY item ORDER BY orders DESC, companion) AS rank FROM pairs)
+SELECT item, rank::INT AS rank, companion, orders FROM ranked WHERE rank <= 10
+"""

@@ -6,34 +6,33 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
+def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Lines of one or more text paths as ``(file, block, position, line)``.
 
-def read_edge_text(spark: SparkSession, paths: str | list[str], line_numbers: bool = False) -> DataFrame:
-    """Lines of one or more edge-list text paths as ``(file, line_no, line)``.
-
-    Lines end at ``\n`` only, so a carriage return stays in its line (the
-    tokenizer treats it as white space).  Without ``line_numbers``, ``line_no``
-    is null.  With it, the read stays split across tasks: a file split is
-    numbered locally in read order, and the line counts of the file's
-    earlier splits (one small row per split) are added, so no file is ever
-    held whole by one task.  Split starts and read positions are the same on
-    every read of the files, so the counts and the numbering agree.
+    A line ends at LF, CR or CR LF; the last one of a file may lack its end.  Large files are read
+    by several tasks: ``block`` is where a task's part of the file starts, and ``position`` counts
+    its lines.  :func:`number_lines` turns the two into line numbers.
     """
-    paths = [paths] if isinstance(paths, str) else list(paths)
-    text = spark.read.option("lineSep", "\n").text(paths).select(
-        F.input_file_name().alias("file"), F.input_file_block_start().alias("_split"),
-        F.monotonically_increasing_id().alias("_pos"), F.col("value").alias("line"),
-    )
-    if not line_numbers:
-        return text.select("file", F.lit(None).cast("bigint").alias("line_no"), "line")
-    local = text.withColumn("_n", F.row_number().over(Window.partitionBy("file", "_split").orderBy("_pos")))
-    sizes = text.groupBy("file", "_split").agg(F.count(F.lit(1)).alias("_lines"))
-    earlier = Window.partitionBy("file").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("file", "_split", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)).alias("_off"))
-    return local.join(offsets, ["file", "_split"]).select(
-        "file", (F.col("_off") + F.col("_n")).cast("bigint").alias("line_no"), "line"
+    return spark.read.text(paths).select(
+        F.input_file_name().alias("file"), F.input_file_block_start().alias("block"),
+        F.monotonically_increasing_id().alias("position"), F.col("value").alias("line"),
     )
 
 
+def number_lines(some: DataFrame, every: DataFrame) -> DataFrame:
+    """Replace ``block`` and ``position`` of ``some`` rows by their ``line_no`` in the file, from 1.
+
+    ``every`` holds a row for each line of the files, blank ones too, and must be a written table,
+    since another read may split the files elsewhere.  Only one row a block is needed from it, so
+    no file is ever held by one task.
+    """
+    blocks = every.groupBy("file", "block").agg(F.min("position").alias("_first"), F.count("*").alias("_lines"))
+    earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = blocks.select("file", "block", "_first", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)).alias("_before"))
+    number = F.col("_before") + F.col("position") - F.col("_first") + 1
+    return some.join(starts, ["file", "block"]).withColumn("line_no", number).drop("block", "position", "_first", "_before")
+
+
 def write_pairs(df: DataFrame, key: Column, value: Column, path: str) -> None:
     """Write ``key<TAB>value`` text lines to a new folder."""
     df.select(F.concat_ws("\t", key.cast("string"), value.cast("string")).alias("value")).write.mode(

@@ -98,7 +98,7 @@ def test_get_responses_match_replay(spark):
         reqs.append(req(seq, key, op, f"v{seq}" if op == "put" else None))
     reqs += reqs[:20]  # delivered twice
     expected = brute_force_gets(reqs)
-    got = ob.get_responses(log(spark, reqs), blocks=16).collect()
+    got = ob.get_responses(log(spark, reqs)).collect()
     assert len(got) == len(expected)
     for r in got:
         want = expected[r.seq]
@@ -235,5 +235,5 @@ def test_results_do_not_depend_on_partitioning(spark):
     df = log(spark, reqs)
     cols = [*ob.ADDRESS, "content_type", "value", "last_seq", "index_terms"]
     live = {repr(rows(ob.apply_requests(df.repartition(k)).select(*cols))) for k in (1, 4, 9)}
-    gets = {repr(rows(ob.get_responses(df.repartition(k), blocks=8))) for k in (1, 5)}
+    gets = {repr(rows(ob.get_responses(df.repartition(k)))) for k in (1, 5)}
     assert len(live) == 1 and len(gets) == 1

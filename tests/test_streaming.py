@@ -11,7 +11,7 @@ from trivet.operators.keyed import upsert_rows
 from trivet.streaming.feed import start_fan_out, start_follow_tables
 from trivet.streaming.objects import start_apply_changes
 from trivet.streaming.people import current_people, start_people_upserts
-from trivet.streaming.sinks import latest_rows, read_batches
+from trivet.streaming.sinks import compact, latest_rows, read_batches, write_batch
 
 
 def run_in_two_sessions(spark, df, chunks, workdir, start):
@@ -97,7 +97,7 @@ def test_stream_people_upserts_equal_batch(spark, tmp_path):
     df = df.orderBy((df.write_seq * 7919) % 101)
     sink = str(tmp_path / "people")
     run_in_two_sessions(spark, df, 5, str(tmp_path), lambda s, c: start_people_upserts(s, people, sink, c))
-    got = current_people(people, latest_rows(spark, sink, ["user_id"]))
+    got = current_people(people, sink)
     assert rows(got) == rows(upsert_rows(people, df, "user_id", ["fname", "lname"], "write_seq"))
 
 
@@ -118,3 +118,28 @@ def test_stream_fan_out_with_bounded_dedupe_state(spark, tmp_path):
                         lambda s, c: start_fan_out(s, followers, sink, c, dedupe_delay="1 hour"))
     got = read_batches(spark, sink).select("username", "time", "tweet_id")
     assert rows(got) == rows(fd.fan_out(fd.userline_table(df), followers))
+
+
+def test_compacted_batches_are_not_read_again(spark, tmp_path):
+    sink = str(tmp_path / "store")
+
+    def write(batch_id, *changes):
+        write_batch(spark.createDataFrame(changes, "key string, value int, live boolean"), sink, batch_id)
+
+    def current():
+        return rows(latest_rows(spark, sink, ["key"], live="live"))
+
+    write(0, ("a", 1, True), ("b", 1, True), ("c", 1, True))
+    write(1, ("a", 2, True), ("b", None, False))
+    expected = current()
+    compact(spark, sink, ["key"], live="live")
+    assert current() == expected == [("a", 2), ("c", 1)]
+    write(2, ("b", 3, True), ("c", None, False))
+    assert current() == [("a", 2), ("b", 3)]
+    (tmp_path / "store" / "batch_id=0").rename(tmp_path / "gone")  # readers no longer need it
+    assert current() == [("a", 2), ("b", 3)]
+    (tmp_path / "store" / "_snapshots" / "upto=2").mkdir()  # as a compaction that was stopped leaves it
+    assert current() == [("a", 2), ("b", 3)]
+    compact(spark, sink, ["key"], live="live")
+    compact(spark, sink, ["key"], live="live")
+    assert current() == [("a", 2), ("b", 3)]

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 NO_NULL_DROPPING = {"ignoreNullFields": "false"}
 
@@ -66,6 +67,38 @@ def encode_json(doc: Column) -> Column:
     return F.to_json(doc, NO_NULL_DROPPING)
 
 
+# Stands before numbers that are written as text, until their quotes are taken off.
+NUMBER_MARK = "number-4b1d0c6e9f27:"
+
+
+def plain_double(value: Column) -> Column:
+    """The shortest decimal text of a double without an exponent, with a digit after the point.
+
+    Numbers of more than 20 digits before the point or 18 after it keep their exponent.
+    """
+    text = value.cast("string")
+    digits = F.regexp_replace(text.try_cast("decimal(38,18)").cast("string"), r"(\.[0-9]+?)0+$", "$1")
+    return F.when(text.contains("E") & (digits.try_cast("double") == value), digits).otherwise(text)
+
+
+def _with_plain_numbers(value: Column, kind: T.DataType) -> Column:
+    if isinstance(kind, T.DoubleType):
+        finite = ~F.isnan(value) & (F.abs(value) != float("inf"))
+        return F.when(finite, F.concat(F.lit(NUMBER_MARK), plain_double(value))).otherwise(value.cast("string"))
+    if isinstance(kind, T.StructType):
+        fields = [_with_plain_numbers(value[f.name], f.dataType).alias(f.name) for f in kind.fields]
+        return F.when(value.isNotNull(), F.struct(*fields))
+    if isinstance(kind, T.ArrayType):
+        return F.transform(value, lambda item: _with_plain_numbers(item, kind.elementType))
+    return value
+
+
+def encode_record(df: DataFrame, *columns: str) -> Column:
+    """Compact JSON of ``columns`` of ``df``, as :func:`encode_json` but with all doubles in plain decimal."""
+    fields = [_with_plain_numbers(F.col(c), df.schema[c].dataType).alias(c) for c in columns or df.columns]
+    return F.regexp_replace(encode_json(F.struct(*fields)), f'"{NUMBER_MARK}([^"]*)"', "$1")
+
+
 def content_type_is_json(content_type: Column) -> Column:
     """Media type before any ``;`` parameters, trimmed and lower-cased, is application/json."""
     media = F.lower(F.trim(F.split(content_type, ";").getItem(0)))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trivet.functions.json import encode_json
+from trivet.functions.json import encode_record
 from trivet.functions.values import CENTS, day_of, join_strings, parse_utc_datetime, to_cents
 from trivet.operators.feed import clustering_order
 from trivet.session import stored
@@ -82,7 +82,7 @@ def customer_with_summary(customers: DataFrame, summaries: DataFrame) -> DataFra
 
 def order_json(nested: DataFrame) -> DataFrame:
     """Each nested order as compact JSON text."""
-    return nested.select("OrderId", encode_json(F.struct(*[c for c in nested.columns])).alias("json"))
+    return nested.select("OrderId", encode_record(nested).alias("json"))
 
 
 def order_dates(orders: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from trivet.operators import feed as fd
 from trivet.operators import ranks
 from trivet.operators.ranking import rank_within
 from trivet.session import materialize, new_output_dir
-from trivet.sources.keyed import write_keyed
+from trivet.sources.keyed import create_keyspace, save_table, write_keyed
 from trivet.sources.tables import read_table
 
 
@@ -140,13 +140,12 @@ def timeline_sizes(spark: SparkSession, root: str) -> DataFrame:
     return fd.timeline_sizes(_posts(spark, root), fd.followers_table(_pairs(spark, root)))
 
 
-def write_feed_tables(accounts: DataFrame, follows: DataFrame, posts: DataFrame, out: str) -> dict[str, str]:
-    """Write the six feed tables under ``out``; returns each table's folder.
+def feed_tables(accounts: DataFrame, follows: DataFrame, posts: DataFrame) -> dict[str, tuple[DataFrame, str, list]]:
+    """The feed tables by name, each with its key and the order of a key's rows.
 
     ``users`` is keyed by username; ``friends`` and ``followers`` by username
     and clustered by the other name; ``tweets`` by tweet_id; ``userline`` and
-    ``timeline`` by username, newest first.  The same inputs always give the
-    same tables.
+    ``timeline`` by username, newest first by ``ticks``, which are not to be stored.
     """
     # Distinct posts and follow pairs each feed three tables: compute them once.
     posts = materialize(fd.distinct_posts(posts.select("tweet_id", "username", "body", "time")))
@@ -154,20 +153,62 @@ def write_feed_tables(accounts: DataFrame, follows: DataFrame, posts: DataFrame,
     userline = fd.with_ticks(fd.userline_table(posts))
     followers = fd.followers_table(pairs)
     newest = [F.desc("ticks"), F.desc("time")]
-    tables = {
-        "users": (fd.latest_accounts(accounts), ["username"], []),
-        "friends": (fd.friends_table(pairs), ["username"], [F.asc("friend")]),
-        "followers": (followers, ["username"], [F.asc("follower")]),
-        "tweets": (fd.tweets_table(posts), ["tweet_id"], []),
-        "userline": (userline, ["username"], newest),
-        "timeline": (fd.fan_out(userline, followers), ["username"], newest),
+    return {
+        "users": (fd.latest_accounts(accounts), "username", []),
+        "friends": (fd.friends_table(pairs), "username", [F.asc("friend")]),
+        "followers": (followers, "username", [F.asc("follower")]),
+        "tweets": (fd.tweets_table(posts), "tweet_id", []),
+        "userline": (userline, "username", newest),
+        "timeline": (fd.fan_out(userline, followers), "username", newest),
     }
-    paths = {}
+
+
+def write_feed_tables(accounts: DataFrame, follows: DataFrame, posts: DataFrame, out: str) -> dict[str, str]:
+    """Write the six feed tables under ``out``; returns each table's folder.
+
+    The same inputs always give the same tables.
+    """
+    tables = feed_tables(accounts, follows, posts)
     for name, (df, key, clustering) in tables.items():
-        # Lines are laid out newest first by the decoded ticks, which are not stored.
-        paths[name] = f"{out}/{name}"
-        write_keyed(df, paths[name], key, clustering, drop=["ticks"])
-    return paths
+        write_keyed(df, f"{out}/{name}", [key], clustering, drop=["ticks"])
+    return {name: f"{out}/{name}" for name in tables}
+
+
+def user_profiles(spark: SparkSession, keyspace: str) -> DataFrame:
+    """Friends, followers, posts and the newest post of every user, from the stored tables of a keyspace.
+
+    All tables but ``tweets`` are bucketed by username, so only the newest posts are shuffled.
+    """
+    def counted(table: str) -> DataFrame:
+        return spark.table(f"{keyspace}.{table}").groupBy("username").agg(F.count("*").alias("n"))
+
+    def number(table: DataFrame, name: str) -> DataFrame:
+        return table.withColumnRenamed("n", name)
+
+    lines = fd.with_ticks(spark.table(f"{keyspace}.userline"))
+    newest = F.struct("ticks", "time", "tweet_id")
+    # The largest time text among the latest ticks, then the least tweet id.
+    latest = lines.groupBy("username", "ticks", "time").agg(F.count("*").alias("n"), F.min("tweet_id").alias("tweet_id"))
+    posts = latest.groupBy("username").agg(F.sum("n").alias("posts"), F.max(newest)["tweet_id"].alias("last_tweet_id"))
+    bodies = spark.table(f"{keyspace}.tweets").select(F.col("tweet_id").alias("last_tweet_id"), F.col("body").alias("last_body"))
+    profiles = spark.table(f"{keyspace}.users").select("username")
+    for table in (number(counted("friends"), "friends"), number(counted("followers"), "followers"), posts):
+        profiles = profiles.join(table, "username", "left")
+    whole = profiles.join(bodies, "last_tweet_id", "left").fillna(0, ["friends", "followers", "posts"])
+    return whole.select("username", "friends", "followers", "posts", "last_tweet_id", "last_body")
+
+
+def feed_profiles_job(spark: SparkSession, root: str) -> DataFrame:
+    """Store the feed as tables of a new keyspace and build every user's profile from them."""
+    out = new_output_dir(spark, "feed-keyspace")
+    keyspace = f"feed_{out.rsplit('-', 1)[-1]}"
+    create_keyspace(spark, keyspace, out)
+    tables = feed_tables(read_table(spark, root, "accounts"), read_table(spark, root, "follow_events"), _posts(spark, root))
+    clustering = {"users": [], "friends": ["friend"], "followers": ["follower"], "tweets": [], "userline": []}
+    for name, order in clustering.items():
+        df, key, _ = tables[name]
+        save_table(df.drop("ticks"), f"{keyspace}.{name}", key, order)
+    return user_profiles(spark, keyspace)
 
 
 def social_feed_job(spark: SparkSession, root: str) -> DataFrame:
@@ -295,3 +336,14 @@ TRENDING_WORDS_SQL = POST_TIME_DECODE_SQL.replace("SELECT tweet_id, ticks, make_
 )
 SELECT day, rank::INT AS rank, word, authors, before FROM ranked WHERE rank <= 10
 """
+
+FEED_PROFILES_SQL = _PAIRS_SQL + _POSTS_SQL + f"""
+, d AS (SELECT username, tweet_id, body, row_number() OVER (
+         PARTITION BY username ORDER BY {_TICKS.format(t='time')} DESC, lower(time) DESC, tweet_id) AS r FROM p)
+SELECT u.username,
+       (SELECT count(*) FROM pairs WHERE follower = u.username) AS friends,
+       (SELECT count(*) FROM pairs WHERE followee = u.username) AS followers,
+       (SELECT count(*) FROM p WHERE p.username = u.username) AS posts,
+       d.tweet_id AS last_tweet_id, d.body AS last_body
+FROM (SELECT DISTINCT username FROM accounts) u LEFT JOIN d ON d.username = u.username AND d.r = 1
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trivet.functions.json import encode_json
+from trivet.functions.json import encode_json, encode_record
 from trivet.functions.values import day_of
 from trivet.operators import documents as dc
 from trivet.operators.keyed import write_index
@@ -113,13 +113,14 @@ def order_documents(customers: DataFrame, orders: DataFrame, lines: DataFrame) -
     ords = nested.select(
         F.lit("orders").alias("bucket"),
         F.col("OrderId").cast("string").alias("key"),
-        encode_json(F.struct(*nested.columns)).alias("doc"),
+        encode_record(nested).alias("doc"),
         terms.cast(TERM_TYPE).alias("index_terms"),
     )
-    summ = dc.order_summaries(orders).select(
+    summaries = dc.order_summaries(orders)
+    summ = summaries.select(
         F.lit("order_summaries").alias("bucket"),
         F.col("CustomerId").cast("string").alias("key"),
-        encode_json(F.struct("CustomerId", "Summaries")).alias("doc"),
+        encode_record(summaries, "CustomerId", "Summaries").alias("doc"),
         F.array().cast(TERM_TYPE).alias("index_terms"),
     )
     return cust.unionByName(ords).unionByName(summ)

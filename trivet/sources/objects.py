@@ -48,10 +48,12 @@ def to_objects(df: DataFrame, bucket: str, key, content_type: str, value, bucket
 def write_objects(objects: DataFrame, path: str) -> None:
     """Store objects in a new snapshot folder, in one folder for each bucket type and bucket.
 
-    The names stand in the rows too, since a folder can't have an empty name.
+    The names stand in the rows too, since a folder can't have an empty name.  Tasks are given to
+    buckets by size: a small bucket is one file, and a large one is shared by as many tasks as it
+    fills, each writing one file of it.
     """
     placed = objects.withColumns({"in_type": F.col("bucket_type"), "in_bucket": F.col("bucket")})
-    placed.repartition("bucket_type", "bucket", "key").write.mode("errorifexists").partitionBy("in_type", "in_bucket").parquet(path)
+    placed.hint("rebalance", "bucket_type", "bucket").write.mode("errorifexists").partitionBy("in_type", "in_bucket").parquet(path)
 
 
 def read_objects(spark: SparkSession, path: str) -> DataFrame:

@@ -37,7 +37,11 @@ def start_fan_out(
     userline = unique.select("username", F.lower("time").alias("time"), "tweet_id")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(fd.fan_out(batch, followers), sink, batch_id)
+        batch.persist()
+        try:
+            write_batch(fd.fan_out(batch, followers), sink, batch_id)
+        finally:
+            batch.unpersist()
 
     return start_batches(userline, handle, checkpoint, "append", trigger)
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from trivet.streaming.sinks import start_batches, write_batch
+from trivet.streaming.sinks import committed_batches, start_batches, write_batch
 
 
 def start_people_upserts(
@@ -17,12 +17,12 @@ def start_people_upserts(
     columns: tuple[str, ...] = ("fname", "lname"),
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Apply inserts to ``base`` as they arrive, writing the changed rows after each batch.
+    """Apply inserts to ``base`` as they arrive, writing the current table after each batch.
 
     State per key holds, for each column, the ``(write_seq, value)`` of the
     latest write that lists it.  Each batch joins the keys it touched with the
-    starting table and writes their complete current rows; folding the batches
-    over the starting table gives the current table at any point.
+    starting table, and their complete rows replace those of the table that the batch before wrote.
+    :func:`current_people` reads the newest table.
     """
     state = writes.groupBy("user_id").agg(
         *[
@@ -38,11 +38,19 @@ def start_people_upserts(
             "user_id",
             *[F.when(F.col(f"_w_{c}").isNotNull(), F.col(f"_w_{c}.v")).otherwise(F.col(c)).alias(c) for c in columns],
         )
-        write_batch(rows, sink, batch_id)
+        write_batch(_replace_people(current_people(base, sink, before=batch_id), rows), sink, batch_id)
 
     return start_batches(state, handle, checkpoint, "update", trigger)
 
 
-def current_people(base: DataFrame, changed: DataFrame) -> DataFrame:
-    """The people table: changed rows replace their keys in the starting table."""
-    return base.join(changed.select("user_id"), "user_id", "left_anti").unionByName(changed.select(*base.columns))
+def _replace_people(table: DataFrame, changed: DataFrame) -> DataFrame:
+    """``table`` with the changed rows in place of those of their keys."""
+    return table.join(changed.select("user_id"), "user_id", "left_anti").unionByName(changed.select(*table.columns))
+
+
+def current_people(base: DataFrame, sink: str, before: int | None = None) -> DataFrame:
+    """The people table after the latest batch (``before`` a given one), or ``base`` if there is none."""
+    batches = [n for n in committed_batches(base.sparkSession, sink) if before is None or n < before]
+    if not batches:
+        return base
+    return base.sparkSession.read.schema(base.schema).parquet(f"{sink.rstrip('/')}/batch_id={max(batches)}")

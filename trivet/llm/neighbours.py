@@ -78,7 +78,8 @@ def tile_nearest(queries: Coded, candidates: Coded, k: int) -> list[list[tuple[f
     found = []
     for q, row in enumerate(keep):
         at = np.flatnonzero(row)
-        scores = candidates.exact[at] @ queries.exact[q]
+        # Summed row by row, so that equal vectors have equal scores wherever they stand.
+        scores = (candidates.exact[at] * queries.exact[q]).sum(axis=1)
         best = np.lexsort((candidates.ids[at], -scores))[:k]
         found.append([(-float(scores[i]), int(candidates.ids[at[i]])) for i in best])
     return found

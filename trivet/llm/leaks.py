@@ -8,19 +8,25 @@ in the matched windows agree: a value of the question must stand for one value i
 throughout, and the other way round.  So a question asked again with new figures is found, also
 if some of its other words are changed, and an unrelated sentence of the same build mostly is not.
 
-Only built-in functions are used.  Documents without words match nothing.  Benchmark items
-of fewer than eight words are too short to tell from chance and are left out, as are
-windows with fewer than five words besides placeholders.
+Windows with fewer than five words besides placeholders say little.  An item with fewer than four
+better ones, such as a short question full of figures, must be found whole: all its words in
+place, and its slots filled as above.  Items of four to seven words count only word for word, and
+shorter ones are left out, since they occur by chance.
+
+Only built-in functions are used.  Documents without words match nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trivet.session import stored
 
 WINDOW = 8
+SHORT_WINDOW = 4
 LEAST_WORDS = 5
 LEAST_WINDOWS = 4
 # A name starts with a capital and follows a word or comma; "^" marks it.
@@ -41,44 +47,51 @@ def template_words(text: Column) -> Column:
     return F.split(F.trim(F.regexp_replace(marked, r"[^\p{L}\p{N}^]+", " ")), " ")
 
 
-def _fills_slot(word: Column) -> Column:
-    return ((word >= "0") & (word < ":")) | F.startswith(word, F.lit("^")) | word.isin(UNITS)
+def _slot(word: Column) -> Column:
+    """The type of slot that a word fills; null for an ordinary word."""
+    return (
+        F.when((word >= "0") & (word < ":"), NUMBER_SLOT)
+        .when(F.startswith(word, F.lit("^")), NAME_SLOT)
+        .when(word.isin(UNITS), UNIT_SLOT)
+    )
 
 
 def _template(words: Column) -> Column:
     """A number for each word: its type if it fills a slot, else its hash."""
+    return F.transform(words, lambda word: F.coalesce(_slot(word).cast("long"), F.xxhash64(word)))
 
-    def reduce(word: Column) -> Column:
-        return (
-            F.when((word >= "0") & (word < ":"), F.lit(NUMBER_SLOT).cast("long"))
-            .when(F.startswith(word, F.lit("^")), F.lit(NAME_SLOT).cast("long"))
-            .when(word.isin(UNITS), F.lit(UNIT_SLOT).cast("long"))
-            .otherwise(F.xxhash64(word))
-        )
 
-    return F.transform(words, reduce)
-
-
-def _with_windows(texts: DataFrame) -> DataFrame:
-    """Add ``template`` and ``windows``, the hash of each run of eight template words, to ``words``."""
+def _with_windows(texts: DataFrame, size: int) -> DataFrame:
+    """Add ``template`` and ``windows``, the hash of each run of ``size`` template words, to ``words``."""
     df = texts.withColumn("template", _template(F.col("words"))).withColumn("windows", F.col("template"))
-    for step in (1, 2, 4):  # hashes of 2, 4 and 8 words from pairs of shorter ones
+    for step in (2**i for i in range(size.bit_length() - 1)):  # hashes of 2, 4 and 8 words from pairs of shorter ones
         df = df.withColumn("windows", F.expr(f"transform(windows, (h, i) -> xxhash64(h, get(windows, i + {step})))"))
-    return df.withColumn("windows", F.expr(f"slice(windows, 1, greatest(size(windows) - {WINDOW - 1}, 0))"))
+    return df.withColumn("windows", F.expr(f"slice(windows, 1, greatest(size(windows) - {size - 1}, 0))"))
 
 
 def text_key(text: Column) -> Column:
     """What identifies a text: documents of one text have the same leaks."""
-    return F.xxhash64(text, F.length(text))
+    return F.md5(text)
 
 
 def _benchmark_windows(items: DataFrame) -> DataFrame:
-    place = _with_windows(items.select("item_id", template_words(F.col("text")).alias("words")))
+    """``item_id, size, window, at, enough, whole``: what to look for, and how many of an item's windows must be met.
+
+    ``whole`` is the number of words of an item that must be found whole, else null.
+    """
+    words = items.select("item_id", template_words(F.col("text")).alias("words")).withColumn("n", F.size("words"))
+
+    def placed(size: int, df: DataFrame) -> DataFrame:
+        return _with_windows(df, size).select("item_id", "n", "template", F.lit(size).alias("size"), F.posexplode("windows").alias("at", "window"))
+
     literal = F.expr(f"size(filter(slice(template, at + 1, {WINDOW}), t -> t not in ({NUMBER_SLOT}, {NAME_SLOT}, {UNIT_SLOT})))")
-    return (
-        place.select("item_id", "template", F.size("windows").alias("of"), F.posexplode_outer("windows").alias("at", "window"))
-        .where(literal >= LEAST_WORDS)
-        .select("item_id", "window", "at", F.least("of", F.lit(LEAST_WINDOWS)).alias("enough"))
+    long = placed(WINDOW, words.where(F.col("n") >= WINDOW)).withColumn("good", literal >= LEAST_WORDS)
+    short = placed(SHORT_WINDOW, words.where(F.col("n").between(SHORT_WINDOW, WINDOW - 1))).withColumn("good", F.lit(False))
+    of_item = Window.partitionBy("item_id")
+    counted = long.unionByName(short).withColumn("n_good", F.count_if("good").over(of_item))
+    enough = F.col("n_good") >= LEAST_WINDOWS
+    return counted.where(F.col("good") | (F.col("n_good") == 0)).select(
+        "item_id", "size", "window", "at", F.when(enough, LEAST_WINDOWS).otherwise(1).alias("enough"), F.when(~enough, F.col("n")).alias("whole")
     )
 
 
@@ -90,52 +103,62 @@ def leaked_texts(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """
     benchmark = benchmark.where(F.col("text").isNotNull()).select("item_id", "text").distinct()
     windows = stored(_benchmark_windows(benchmark), "benchmark-windows")
-    if windows.count() <= BROADCAST_WINDOWS:
-        windows = F.broadcast(windows)
+    sizes = [row[0] for row in windows.select("size").distinct().collect()]  # of the two there are
+    few = windows.count() <= BROADCAST_WINDOWS
     keyed = docs.select(text_key(F.col("text")).alias("key"), "text").where("text is not null")
-    # The outer form keeps Spark from inferring a filter on the windows, which would compute
-    # them once more, and for each word anew.
-    searched = _with_windows(keyed.select("key", template_words(F.col("text")).alias("words")))
+
+    def met(size: int) -> DataFrame:
+        sought = windows.where(F.col("size") == size).drop("size")
+        searched = _with_windows(keyed.select("key", template_words(F.col("text")).alias("words")), size)
+        # The outer form keeps Spark from inferring a filter on the windows, which would compute
+        # them once more, and for each word anew.
+        return searched.select("key", F.posexplode_outer("windows").alias("place", "window")).join(F.broadcast(sought) if few else sought, "window")
+
     aligned = (
-        searched.select("key", F.posexplode_outer("windows").alias("place", "window"))
-        .join(windows, "window")
+        reduce(DataFrame.unionByName, map(met, sizes or [WINDOW]))
         .groupBy("key", "item_id", (F.col("place") - F.col("at")).alias("shift"))
-        .agg(F.collect_set("at").alias("matched"), F.min("at").alias("first"), F.max("at").alias("last"), F.min("enough").alias("enough"))
-        .where(F.size("matched") >= F.col("enough"))
+        .agg(F.collect_set("at").alias("matched"), F.min("at").alias("first"), F.max("at").alias("last"), F.min("enough").alias("enough"), F.min("whole").alias("whole"))
+        .where((F.size("matched") >= F.col("enough")) & (F.col("whole").isNull() | (F.col("shift") >= 0)))
+        .withColumn("length", F.coalesce("whole", F.col("last") - F.col("first") + WINDOW))
+        .withColumn("first", F.when(F.col("whole").isNull(), F.col("first")).otherwise(0))
     )
     passages = stored(aligned, "passages")
     # The few texts with passages are read again to compare the words in the slots.
     texts = keyed.join(passages.select("key"), "key", "left_semi").dropDuplicates(["key"])
-    length = F.col("last") - F.col("first") + WINDOW
     sides = (
         passages.join(texts.select("key", template_words(F.col("text")).alias("found")), "key")
         .join(benchmark.select("item_id", template_words(F.col("text")).alias("asked")), "item_id")
-        .withColumn("asked", F.slice("asked", F.col("first") + 1, length))
-        .withColumn("found", F.slice("found", F.col("first") + F.col("shift") + 1, length))
+        .withColumn("asked", F.slice("asked", F.col("first") + 1, F.col("length")))
+        .withColumn("found", F.slice("found", F.col("first") + F.col("shift") + 1, F.col("length")))
         .withColumn("pairs", F.arrays_zip("asked", "found"))
         .withColumn("windows", F.transform("matched", lambda at: F.slice("pairs", at - F.col("first") + 1, F.lit(WINDOW))))
-        .withColumn("slots", F.filter(F.array_distinct(F.flatten("windows")), lambda p: _fills_slot(p["asked"])))
-        .select("key", "item_id", length.alias("n_words"), "enough", "windows", "slots")
+        .withColumn("windows", F.when(F.col("whole").isNull(), F.col("windows")).otherwise(F.array("pairs")))
+        .withColumn("compared", F.array_distinct(F.flatten("windows")))
+        .withColumn("slots", F.filter("compared", lambda p: _slot(p["asked"]).isNotNull()))
     )
 
     def same(pairs: Column | str) -> Column:
-        return F.forall(pairs, lambda p: p["asked"] == p["found"])
+        return F.forall(pairs, lambda p: p["asked"].eqNullSafe(p["found"]))
+
+    def alike(pair: Column) -> Column:
+        return pair["asked"].eqNullSafe(pair["found"]) | F.coalesce(_slot(pair["asked"]) == _slot(pair["found"]), F.lit(False))
 
     literal = F.size(F.filter("windows", same)) >= F.col("enough")
     values = F.size("slots")
     consistent = (F.size(F.array_distinct("slots.asked")) == values) & (F.size(F.array_distinct("slots.found")) == values)
-    return sides.where(literal | consistent).groupBy("key", "item_id").agg(
-        F.max("n_words").alias("n_words"), F.bool_or(same("slots")).alias("exact")
+    free = F.coalesce(F.col("whole") >= WINDOW, F.lit(True))  # short items have no free slots
+    return sides.where(literal | (free & consistent & F.forall("compared", alike))).groupBy("key", "item_id").agg(
+        F.max("length").alias("n_words"), F.bool_or(same("slots")).alias("exact")
     )
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``doc_id, item_id, n_words, exact``: a row for each document and benchmark item that it holds."""
     keys = docs.select("doc_id", text_key(F.col("text")).alias("key"))
-    return keys.join(leaked_texts(docs, benchmark), "key").select("doc_id", "item_id", "n_words", "exact")
+    return keys.join(stored(leaked_texts(docs, benchmark), "leaked-texts"), "key").select("doc_id", "item_id", "n_words", "exact")
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose text holds no benchmark item."""
-    leaked = leaked_texts(docs, benchmark).select("key").distinct()
-    return docs.withColumn("_key", text_key(F.col("text"))).join(leaked.withColumnRenamed("key", "_key"), "_key", "left_anti").drop("_key")
+    leaked = stored(leaked_texts(docs, benchmark).select("key").distinct(), "leaked-texts")
+    return docs.join(leaked, text_key(docs["text"]) == leaked["key"], "left_anti")

@@ -169,14 +169,106 @@ def test_identifiers_equal_the_plain_patterns(spark):
     assert [got[i] for i in range(len(texts))] == [plain_spans(t) for t in texts]
 
 
+def letters(rng, n):
+    """Made-up words."""
+    return ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=7)) for _ in range(n)]
+
+
 def test_terms_that_disclose_an_address_are_generalised(spark):
-    # Made-up people and addresses.
-    near = [f"{a} Zorbas wrote {b} from zor@bas.org about {a}{b} today" for a, b in zip("Kind Old Young Big".split(), "nice lots things more".split(), strict=True)]
-    others = [f"someone{i} wrote from q{i}@x.org about things today" for i in range(300)]
-    found = personal_data.find_personal_data(documents(spark, [*near, "Then Zorbas left", *others]))
-    texts = {r.doc_id: r.text for r in personal_data.generalise(found).where("doc_id < 6").collect()}
-    assert texts[0] == "Kind <TERM> wrote nice from <EMAIL> about Kindnice today" and texts[4] == "Then <TERM> left"
-    assert texts[5] == "someone0 wrote from <EMAIL> about things today"
+    rng = random.Random(4)
+    # Made-up people and addresses: one in running text, one in a fixed signature, one only in
+    # edited copies of a single text.
+    running = [" ".join([*letters(rng, 9), "Zorbas wrote from zor@bas.org about", *letters(rng, 9)]) for _ in range(9)]
+    signed = [" ".join(letters(rng, 20)) + " Best regards, Quillon of the northern sales office qui@llon.org" for _ in range(9)]
+    text = letters(rng, 60)
+    copies = [" ".join([*text[:i], "edited", *text[i + 1 :], "Vexley vex@ley.org", *text[:20]]) for i in range(40)]
+    others = [f"someone{i} wrote from q{i}@x.org about things today" for i in range(300)] + ["regards to the northern sales office of all"] * 30
+    texts = ["Then Zorbas left QUILLON; and Vexley", *running, *signed, *copies, *others, None, ""]
+    docs = documents(spark, texts)
+    found = personal_data.find_personal_data(docs)
+    clean = {r.doc_id: r.text for r in personal_data.generalise(found).collect()}
+    assert clean[0] == "Then <TERM> left <TERM>; and Vexley"
+    assert clean[1] == running[0].replace("Zorbas", "<TERM>").replace("zor@bas.org", "<EMAIL>")
+    assert clean[10] == signed[0].replace("Quillon", "<TERM>").replace("qui@llon.org", "<EMAIL>")
+    assert clean[19] == copies[0].replace("vex@ley.org", "<EMAIL>")
+    assert clean[len(texts) - 2] is None
+
+    # The same terms by plain counts of documents.
+    near, holding = {}, {}
+    for i, one in enumerate(texts[:-2]):
+        for word in set(re.findall(r"[^\W_]+", one.lower())):
+            holding.setdefault(word, set()).add(i)
+        for m in re.finditer(PLAIN["email"], one):
+            around = re.sub(r"^\w+", "", one[max(m.start() - 48, 0) : m.start()]) + " " + re.sub(r"\w+$", "", one[m.end() : m.end() + 48])
+            for word in set(re.findall(r"[^\W_]+", around.lower())) | {""}:
+                near.setdefault((m[0], word), set()).add(i)
+    mentions = sum(len(docs) for (_, word), docs in near.items() if not word)
+    expected = {}
+    for (entity, word), together in near.items():
+        share = len(together) / len(holding.get(word, texts))
+        bits = np.log2(share * mentions / len(near[entity, ""]))
+        copied = entity == "vex@ley.org"
+        if word and len(together) >= 3 and not copied and share >= 0.5 and bits >= 5:
+            expected[entity, word] = (round(share, 9), round(bits, 9))
+    terms = personal_data.disclosing_terms(docs, personal_data.find_identifiers(docs)).collect()
+    assert {(r.entity, r.term): (round(r.share, 9), round(r.bits, 9)) for r in terms} == expected
+
+
+def test_texts_are_not_shuffled_for_their_terms(spark):
+    rng = random.Random(4)
+    texts = [" ".join([*letters(rng, 9), "Zorbas wrote from zor@bas.org about", *letters(rng, 9)]) for _ in range(9)] + [f"q{i}@x.org" for i in range(300)]
+    found = personal_data.find_personal_data(documents(spark, texts)).select("doc_id", personal_data.written_spans(personal_data.KINDS))
+    plan = found._jdf.queryExecution().explainString(found._sc._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    moved = re.findall(r"\) (?:Exchange|BroadcastExchange)\nInput \[\d+\]: (.*)", plan)
+    assert moved and not any("text#" in columns for columns in moved)
+
+
+def test_personal_data_in_an_empty_table(spark):
+    assert personal_data.find_personal_data(documents(spark, []).limit(0)).count() == 0
+
+
+def test_questions_full_of_figures_are_found_whole(spark):
+    items = [
+        (1, "A train travels 60 km in 2 hours and 90 km in 3 hours. What is its mean speed?"),
+        (2, "What is 17 plus 25?"),
+        (3, "2 3 5 7 11 13 17 19 23"),
+        (4, "Why?"),
+    ]
+    texts = [
+        "Q: " + items[0][1] + " A: 30",
+        "A train travels 80 km in 4 hours and 70 km in 5 hours. What is its mean speed?",
+        "A train travels 80 km in 4 hours and 80 km in 5 hours. What is its mean speed?",  # 80 stands for two values
+        "The boat was gone in 3 hours. What is its mean speed?",
+        "so what is 17 plus 25 then", "so what is 17 plus 26 then", "what is",
+        "primes: 2 3 5 7 11 13 17 19 23 29", "1 2 3 4", "Why?", None, "", "60 km in 2 hours and 90 km " * 3000,
+    ]
+    found = leaks.find_leaks(documents(spark, texts), spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted((r.doc_id, r.item_id, r.exact) for r in found.collect()) == [(0, 1, True), (1, 1, False), (4, 2, True), (7, 3, True)]
+
+
+def test_equal_vectors_are_ranked_by_id(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "CANDIDATE_BLOCK", 50)
+    rng = np.random.default_rng(1)
+    x = rng.normal(size=(400, 64)).astype(np.float32)
+    equal = [3, 77, 150, 222, 301, 399]
+    x[equal] = x[0] * 2
+    table = spark.createDataFrame([(i, [float(v) for v in row]) for i, row in enumerate(x)], "id long, vector array<float>")
+    found = neighbours.nearest(table, table.where("id = 0"), k=6).orderBy("rank").collect()
+    assert [r.id for r in found] == equal and len({r.score for r in found}) == 1
+
+
+def test_pipeline_keeps_columns_of_any_name(spark, data_dir):
+    import corpus_pipeline
+
+    root = os.path.join(data_dir, "sf0.001")
+    docs = spark.read.parquet(f"{root}/documents.parquet")
+    names = ["score", "predicted", "_row", "_key", "size", "target", "taken", "_group", "repeats", "other_columns", "a.b"]
+    docs = docs.withColumns({name: F.concat(F.lit(name), "doc_id") for name in names})
+    for name, stage in corpus_pipeline.STAGES:
+        done = stage(spark, docs, root)
+        assert done.columns == docs.columns + (["repeats_"] if name == "mixing" else []), name
+        rows = done.collect()
+        assert rows and all(row[c] == f"{c}{row.doc_id}" for row in rows for c in names), name
 
 
 def test_pipeline_keeps_columns_and_clean_documents(spark, data_dir):

@@ -1,11 +1,15 @@
 """Find and remove personal data: direct identifiers, and terms that give their owners away.
 
 E-mail addresses, IP addresses, payment card and phone numbers are found by their form.
-They are the protected entities.  Words that stand near one of them in several different
-contexts are candidates for giving it away; what decides is how much of the entity a word
-discloses, estimated from the whole corpus: the share of the word's occurrences that are near
-the entity, and the information in bits that the word adds about it.  Words beyond both
-thresholds are found wherever they occur, and generalised (``<TERM>``) like the identifiers.
+They are the protected entities.  How much a word discloses of one of them is estimated from the
+whole corpus: the share of the documents with the word in which it stands near the entity, and
+the information in bits that the word adds about it.  A word beyond both thresholds, near the
+entity in several different documents, is found wherever it occurs and generalised (``<TERM>``)
+like the identifiers.
+
+Documents count as different by how varied they are: a sketch of its words stands for each, and
+``n`` documents of which shares ``p`` have the same sketch count as ``1 / sum(p * p)``.  So thousands
+of edited copies of one text count as one or two, and mails with the same signature as many.
 
 Only built-in functions are used.  Offsets are code points, ends exclusive.  Null and empty
 texts have no spans.
@@ -34,10 +38,11 @@ NEEDED = {"email": "@", "ip": r"[0-9]\.[0-9]+\.[0-9]+\.[0-9]", "card": r"[0-9](?
 KINDS = [*PATTERNS, "term"]
 STRIDE = 256
 CONTEXT = 48  # characters on either side of an entity
-LEAST_CONTEXTS = 3
+LEAST_DOCUMENTS = 3
 LEAST_SHARE = 0.5
 LEAST_BITS = 5.0
 BROADCAST_TERMS = 200_000
+SKETCHED_WORDS = 4
 
 
 def _digits(value: Column) -> Column:
@@ -104,61 +109,79 @@ def find_identifiers(docs: DataFrame) -> DataFrame:
 
 
 def _words(text: Column) -> Column:
-    return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: F.length(w) > 0)
+    """Distinct lower-case words; an empty one stands for other characters at the start or end."""
+    return F.array_distinct(F.split(F.lower(text), r"[^\p{L}\p{N}]+"))
+
+
+def _sketch(text: Column) -> Column:
+    """The same number for most near copies of a text: a hash of the words whose hashes come first."""
+    return F.xxhash64(F.slice(F.sort_array(F.transform(_words(text), lambda w: F.xxhash64(w))), 1, SKETCHED_WORDS))
 
 
 def disclosing_terms(docs: DataFrame, found: DataFrame) -> DataFrame:
     """Terms that give a protected entity away: ``term, entity, share, bits``.
 
-    ``found`` is the result of ``find_identifiers`` on ``docs``.  Contexts are counted once
-    however often a text is copied.  A word cut off at the edge of a context doesn't count.
+    ``found`` is the result of ``find_identifiers`` on ``docs``.  A word counts once for each
+    document, and not if it is cut off at the edge of an entity's surroundings.
     """
     matches = F.concat(*(F.coalesce(F.col(k), F.array()) for k in PATTERNS))
-    near = (
-        found.select(F.explode(matches).alias("m"))
-        .select("m.value", "m.before", "m.after")
-        .distinct()
-        .withColumn("context", F.xxhash64("before", "after"))
-    )
-    inner = F.concat(F.regexp_replace("before", r"^[\p{L}\p{N}]+", ""), F.lit(" "), F.regexp_replace("after", r"[\p{L}\p{N}]+$", ""))
-    pairs = near.select("value", "before", "after", F.explode(F.array_distinct(_words(inner))).alias("term"))
-    # Distinct words on both sides make a context different, not only a shifted edge.
-    # Edited copies of one text differ on one side only; contexts count as different on both.
-    contexts = F.least(F.countDistinct("before"), F.countDistinct("after"))
-    likely = stored(
-        pairs.groupBy("value", "term").agg(contexts.alias("contexts")).where(F.col("contexts") >= LEAST_CONTEXTS), "likely-terms"
+
+    def near(match: Column) -> Column:
+        before = F.regexp_replace(match["before"], r"^[\p{L}\p{N}]+", "")
+        after = F.regexp_replace(match["after"], r"[\p{L}\p{N}]+$", "")
+        return F.transform(_words(F.concat(before, F.lit(" "), after)), lambda w: F.struct(match["value"].alias("entity"), w.alias("term")))
+
+    # The empty word is near every entity, so its pairs count the documents of each.
+    held = found.select(matches.alias("m"), "text").where(F.size("m") > 0)
+    pairs = held.select(_sketch(F.col("text")).alias("sketch"), F.explode(F.array_distinct(F.flatten(F.transform("m", near)))).alias("pair"))
+    by_sketch = pairs.groupBy("pair.entity", "pair.term", "sketch").agg(F.count("*").alias("n"))
+    counted = stored(
+        by_sketch.groupBy("entity", "term").agg(F.sum("n").alias("together"), (F.sum("n") * F.sum("n") / F.sum(F.col("n") * F.col("n"))).alias("different")), "near-terms"
     )
-    terms = likely.select("term").distinct()
-    if likely.limit(BROADCAST_TERMS + 1).count() <= BROADCAST_TERMS:
-        terms = F.broadcast(terms)
+    likely = counted.where((F.col("different") >= LEAST_DOCUMENTS) & (F.length("term") > 0))
+    terms = stored(likely.select("term").distinct(), "likely-terms")
     words = docs.select(F.explode_outer(_words(F.col("text"))).alias("term"))
-    counts = words.join(terms, "term").groupBy("term").agg(F.count("*").alias("occurrences"))
-    entities = near.groupBy("value").agg(F.countDistinct("context").alias("mentions"))
-    share = F.col("contexts") / F.greatest("occurrences", "contexts")
+    counts = words.join(_small(terms), "term").groupBy("term").agg(F.count("*").alias("documents"))
+    entities = counted.where("term = ''").select("entity", F.col("together").alias("mentions"))
+    every = entities.agg(F.coalesce(F.sum("mentions"), F.lit(0))).first()[0]
+    share = F.col("together") / F.col("documents")
     return (
         likely.join(counts, "term")
-        .join(entities, "value")
-        .crossJoin(F.broadcast(near.agg(F.countDistinct("value", "context").alias("all_mentions"))))
-        .select("term", F.col("value").alias("entity"), share.alias("share"), F.log2(share * F.col("all_mentions") / F.col("mentions")).alias("bits"))
+        .join(entities, "entity")
+        .select("term", "entity", share.alias("share"), F.log2(share * every / F.col("mentions")).alias("bits"))
         .where((F.col("share") >= LEAST_SHARE) & (F.col("bits") >= LEAST_BITS))
     )
 
 
+def _small(terms: DataFrame) -> DataFrame:
+    """``terms``, to be sent to all tasks if there are few enough."""
+    return F.broadcast(terms) if terms.count() <= BROADCAST_TERMS else terms
+
+
 def find_personal_data(docs: DataFrame) -> DataFrame:
-    """Add a column of matches for each of ``KINDS`` to every row of ``docs`` (with ``text``)."""
+    """Add a column of matches for each of ``KINDS`` to every row of ``docs`` (with ``text``).
+
+    The terms are sent to the texts and looked for there, so that only a text's hash and the
+    places of its terms are shuffled.  Only if there are more than ``BROADCAST_TERMS`` are the texts
+    that hold one shuffled, too.
+    """
     found = find_identifiers(docs)
     terms = stored(disclosing_terms(docs, found).select("term").distinct(), "disclosing-terms")
     if terms.isEmpty():
         return found.withColumn("term", F.lit(None).cast(found.schema["email"].dataType))
-    key = F.xxhash64("text", F.length("text"))
-    held = (
-        docs.select(key.alias("_key"), "text").distinct().select("_key", F.explode(F.array_distinct(_words(F.col("text")))).alias("term"))
-        .join(terms, "term")
-        .groupBy("_key")
-        .agg(F.array_join(F.sort_array(F.collect_set("term"), asc=False), "|").alias("_terms"))
-    )
-    pattern = F.concat(F.lit(r"(?i)(?u)(?<![\p{L}\p{N}])(?:"), F.coalesce("_terms", F.lit("(?!)")), F.lit(r")(?![\p{L}\p{N}])"))
-    return _with_matches(found.withColumn("_key", key).join(held, "_key", "left"), "term", pattern, F.col("_terms").isNotNull()).drop("_key", "_terms")
+    key = F.md5("text")
+    texts = docs.select("text", F.explode_outer(_words(F.col("text"))).alias("_term"))
+    if terms.count() > BROADCAST_TERMS:
+        words = docs.select(key.alias("_key"), F.explode_outer(_words(F.col("text"))).alias("term"))
+        held = stored(words.join(terms, "term").distinct(), "held-terms").withColumnRenamed("term", "_term")
+        texts = docs.withColumn("_key", key).join(held, "_key").select("text", "_term")
+    else:
+        texts = texts.join(F.broadcast(terms.withColumnRenamed("term", "_term")), "_term")
+    pattern = F.concat(F.lit(r"(?i)(?u)(?<![\p{L}\p{N}])"), F.col("_term"), F.lit(r"(?![\p{L}\p{N}])"))
+    places = _with_matches(texts, "term", pattern, F.lit(True)).select(key.alias("_key"), F.explode("term").alias("place"))
+    # Copies of a text have the same places.
+    spans = stored(places.groupBy("_key").agg(F.sort_array(F.collect_set("place")).alias("term")), "term-places")
+    return found.withColumn("_key", key).join(spans, "_key", "left").drop("_key")
 
 
 def generalise(found: DataFrame) -> DataFrame:

@@ -81,8 +81,10 @@ def _benchmark_windows(items: DataFrame) -> DataFrame:
     """
     words = items.select("item_id", template_words(F.col("text")).alias("words")).withColumn("n", F.size("words"))
 
+    # The outer form keeps Spark from inferring a filter on the windows, which would compute
+    # them once more, and for each word anew.
     def placed(size: int, df: DataFrame) -> DataFrame:
-        return _with_windows(df, size).select("item_id", "n", "template", F.lit(size).alias("size"), F.posexplode("windows").alias("at", "window"))
+        return _with_windows(df, size).select("item_id", "n", "template", F.lit(size).alias("size"), F.posexplode_outer("windows").alias("at", "window"))
 
     literal = F.expr(f"size(filter(slice(template, at + 1, {WINDOW}), t -> t not in ({NUMBER_SLOT}, {NAME_SLOT}, {UNIT_SLOT})))")
     long = placed(WINDOW, words.where(F.col("n") >= WINDOW)).withColumn("good", literal >= LEAST_WORDS)
@@ -110,8 +112,6 @@ def leaked_texts(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     def met(size: int) -> DataFrame:
         sought = windows.where(F.col("size") == size).drop("size")
         searched = _with_windows(keyed.select("key", template_words(F.col("text")).alias("words")), size)
-        # The outer form keeps Spark from inferring a filter on the windows, which would compute
-        # them once more, and for each word anew.
         return searched.select("key", F.posexplode_outer("windows").alias("place", "window")).join(F.broadcast(sought) if few else sought, "window")
 
     aligned = (

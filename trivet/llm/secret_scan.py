@@ -1,8 +1,9 @@
 """Find secrets in text: fixed patterns, and a linear-chain conditional random field.
 
 The patterns catch assigned passwords and tokens, access key ids and long hexadecimal
-strings.  The field adds what they miss.  It labels code-like tokens (8 characters or more,
-with a digit and a letter) as the begin of a secret, inside one, or outside; every other token is outside
+strings.  The field adds what they miss.  It labels code-like tokens (8 characters or more with
+a digit and a letter, or 12 or more that often change from lower to upper case) as the begin of a
+secret, inside one, or outside; every other token is outside
 by definition, which cuts a text into short chains that are decoded by themselves.  Features
 are the token's shape, the words and marks around it, and what the whole text looks like.
 Its weights are learnt from texts whose tokens the patterns have labelled, with the
@@ -30,7 +31,11 @@ KINDS = ["assign", "access", "hex", "learnt"]
 TOKEN_CHARACTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_.=~-"
 FROM_DIGIT = re.compile(r"[0-9][A-Za-z0-9+/_.=~-]*")
 LETTER = re.compile(r"[A-Za-z]")
+# Four changes to upper case, closer together than in names written in camel case.
+MIXED_CASE = re.compile(r"(?:[a-z][A-Z]{1,3}[a-z]{0,3}){4}")
+REST_OF_TOKEN = re.compile(r"[A-Za-z0-9+/_.=~-]*")
 SHORTEST_TOKEN = 8
+SHORTEST_WITHOUT_DIGIT = 12
 CUE = re.compile(r"pass|secret|token|key|auth|bearer|credential|private|login", re.IGNORECASE)
 KNOWN_STARTS = ("AKIA", "ASIA", "ghp_", "gho_", "sk-", "sk_", "pk_", "xox", "eyJ", "AIza", "glpat-")
 OUTSIDE, BEGIN, INSIDE = 0, 1, 2
@@ -47,16 +52,27 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(spans)
 
 
+def _token_start(text: str, last: int, at: int) -> int:
+    """Where the token that covers ``at`` starts, not before ``last``."""
+    before = text[last:at]
+    return at - (len(before) - len(before.rstrip(TOKEN_CHARACTERS)))
+
+
 def code_tokens(text: str) -> list[tuple[int, int]]:
-    """Runs of at least 8 token characters that hold a digit and a letter."""
+    """Runs of at least 8 token characters with a digit and a letter, or of 12 with very mixed case."""
     found, last = [], 0
     for m in FROM_DIGIT.finditer(text):
-        before = text[last : m.start()]
-        start = m.start() - (len(before) - len(before.rstrip(TOKEN_CHARACTERS)))
-        last = m.end()
+        start, last = _token_start(text, last, m.start()), m.end()
         if last - start >= SHORTEST_TOKEN and LETTER.search(text, start, last):
             found.append((start, last))
-    return found
+    with_digit, last = set(found), 0
+    for m in MIXED_CASE.finditer(text):
+        if m.start() < last:
+            continue
+        start, last = _token_start(text, last, m.start()), REST_OF_TOKEN.match(text, m.end()).end()
+        if last - start >= SHORTEST_WITHOUT_DIGIT and (start, last) not in with_digit:
+            found.append((start, last))
+    return sorted(found)
 
 
 def token_features(text: str, tokens: list[tuple[int, int]], hide_cues: bool = False) -> list[list[int]]:
@@ -69,7 +85,8 @@ def token_features(text: str, tokens: list[tuple[int, int]], hide_cues: bool = F
         n = max(1, len(token))
         digits, lower, upper = (sum(map(kind, token)) for kind in (str.isdigit, str.islower, str.isupper))
         marks = len(token) - digits - lower - upper
-        changes = sum(a.isdigit() != b.isdigit() for a, b in zip(token, token[1:], strict=False))
+        kinds = [(c.isdigit(), c.isupper()) for c in token]
+        changes = sum(a != b for a, b in zip(kinds, kinds[1:], strict=False))
         before, after = text[max(0, start - 24) : start], text[end : end + 2]
         only_hex = all(c in "0123456789abcdef" for c in token)
         row = [0, 1 + min(5, (n - 4) // 6), 8 + min(3, 4 * digits // n), 12 + min(4, changes // 2), 20 + crowded, 24 + cued]

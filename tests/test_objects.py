@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import json
 import random
+from datetime import date, datetime, timedelta, timezone
 
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import rows
 from trivet.operators import objects as ob
+from trivet.operators.backup import restore_backup, write_backup
 from trivet.sources.objects import read_bucket, write_objects
 
 REQ_SCHEMA = (
@@ -237,3 +240,25 @@ def test_results_do_not_depend_on_partitioning(spark):
     live = {repr(rows(ob.apply_requests(df.repartition(k)).select(*cols))) for k in (1, 4, 9)}
     gets = {repr(rows(ob.get_responses(df.repartition(k)))) for k in (1, 5)}
     assert len(live) == 1 and len(gets) == 1
+
+
+def test_backup_restores_every_day_with_index_terms(spark, tmp_path):
+    rng = random.Random(11)
+    requests, first = [], datetime(2024, 1, 1, 12, tzinfo=timezone.utc)
+    for seq in rng.sample(range(1, 200), 120):
+        op = rng.choice(["put", "put", "delete", "update", "get"])
+        value = b'{"title":"t%d"}' % seq if op in ("put", "update") else None
+        terms = [("n_int", seq % 3, None)] if op == "put" else None
+        requests.append((seq, "default", "b", f"k{rng.randrange(6)}", op, "text/plain", value, terms, first + timedelta(days=rng.randrange(10))))
+    schema = f"seq bigint, bucket_type string, bucket string, key string, op string, content_type string, value binary, index_terms {ob.TERM_TYPE}, written_at timestamp"
+    log = spark.createDataFrame(requests + requests[:20], schema)
+    path = str(tmp_path / "backup")
+    write_backup(log, path, date(2024, 1, 4))
+    columns = [*ob.ADDRESS, "content_type", "value", "last_seq", "index_terms"]
+    for day in (4, 7, 10):
+        state = ob.apply_requests(log.where(F.col("written_at") < F.lit(first + timedelta(days=day - 0.5))))
+        assert rows(restore_backup(spark, path, date(2024, 1, day)).select(*columns)) == rows(state.select(*columns))
+    removed = spark.read.parquet(path).where("kind = 'increment' and not live")
+    assert removed.count() > 0 and removed.where("value is not null").count() == 0
+    with pytest.raises(ValueError):
+        restore_backup(spark, path, date(2024, 1, 3))

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import random
+from itertools import combinations
 
 from conftest import rows
 from trivet.operators import feed as fd
 from trivet.operators import objects as ob
 from trivet.operators.keyed import upsert_rows
 from trivet.streaming.feed import start_fan_out, start_follow_tables
+from trivet.streaming.graph import start_triangle_count
 from trivet.streaming.objects import start_apply_changes
 from trivet.streaming.people import current_people, start_people_upserts
 from trivet.streaming.sinks import compact, latest_rows, read_batches, write_batch
@@ -143,3 +145,22 @@ def test_compacted_batches_are_not_read_again(spark, tmp_path):
     compact(spark, sink, ["key"], live="live")
     compact(spark, sink, ["key"], live="live")
     assert current() == [("a", 2), ("b", 3)]
+
+
+def test_triangle_count_after_each_file_equals_brute_force(spark, tmp_path):
+    rng = random.Random(8)
+    texts = [(f"f{i}", "\n".join(f"{rng.randrange(9)}\t{rng.randrange(9)}" for _ in range(7))) for i in range(6)]
+    texts[2] = ("f2", "")
+    sink, graph, want = str(tmp_path / "graph"), set(), []
+    for file, content in texts:
+        edges = {tuple(sorted(map(int, line.split()))) for line in content.split("\n") if line} - graph
+        edges = {e for e in edges if e[0] != e[1]}
+        graph |= edges
+        count = sum({(a, b), (b, c), (a, c)} <= graph for a, b, c in combinations(range(9), 3))
+        want.append((file, len(edges), count - (want[-1][3] if want else 0), count))
+    for half in (texts[:2], texts[2:]):
+        spark.createDataFrame(half, "file string, content string").write.mode("append").parquet(str(tmp_path / "in"))
+        stream = spark.readStream.schema("file string, content string").parquet(str(tmp_path / "in"))
+        start_triangle_count(stream, sink, str(tmp_path / "progress")).awaitTermination()
+    got = read_batches(spark, f"{sink}/counts").select("file", "new_edges", "new_triangles", "triangles")
+    assert sorted(map(tuple, got.collect())) == want

@@ -244,6 +244,20 @@ def triangle_count(edges: DataFrame) -> DataFrame:
     return TriangleInputs(edges).count()
 
 
+def triangles_with(new: DataFrame, edges: DataFrame, label: str) -> DataFrame:
+    """``(a, b, c, label)``: triangles of ``edges`` that have an edge in ``new``, with its label.
+
+    ``new`` holds distinct edges ``src < dst`` of ``edges``; of several labels a triangle gets the
+    largest.  Only edges that touch a vertex of ``new`` are searched.
+    """
+    touched = stored(new.select(F.explode(F.array("src", "dst")).alias("vertex")).distinct(), "touched")
+    near = [edges.join(touched.withColumnRenamed("vertex", end), end, "left_semi").select("src", "dst") for end in ("src", "dst")]
+    found = triangles(near[0].unionByName(near[1]))
+    sides = [F.struct(F.col(x).alias("src"), F.col(y).alias("dst")) for x, y in ("ab", "ac", "bc")]
+    labelled = found.select("a", "b", "c", F.inline(F.array(*sides))).join(new, ["src", "dst"])
+    return labelled.groupBy("a", "b", "c").agg(F.max(label).alias(label))
+
+
 def triangles_per_apex(tris: DataFrame) -> DataFrame:
     """Triangles counted at their lowest vertex id."""
     return tris.groupBy(F.col("a").alias("apex")).agg(F.count(F.lit(1)).alias("triangles"))

@@ -186,3 +186,25 @@ def test_written_postings_are_sorted_and_answer_lookups(spark, tmp_path):
         by_file.setdefault(r.f, []).append(r.term)
     assert all(terms == sorted(terms) for terms in by_file.values())
     assert rows(stored.where(F.col("term") == "s3"), "user_id") == rows(people.where(F.col("lname") == "s3"), "user_id")
+
+
+def test_followers_of_a_popular_author_are_split(spark):
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        posts = spark.range(40).selectExpr("cast(id as string) as tweet_id", "concat('a', id) as username")
+        followers = spark.range(40_000).selectExpr("if(id % 3 > 0, 'a1', concat('a', id % 40)) as username", "concat('reader', id) as follower")
+        sizes = fd.timeline_sizes(posts, followers.repartition(8))
+        assert sizes.count() == 40_040 and {r.entries for r in sizes.select("entries").distinct().collect()} == {1}
+        sizes.collect()
+        assert "skew=true" in sizes._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)

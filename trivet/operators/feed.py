@@ -100,10 +100,12 @@ def timeline_sizes(posts: DataFrame, followers: DataFrame) -> DataFrame:
 
     Posts are counted per author first; each follow pair then contributes
     its author's count, and every author its own.  The work grows with the
-    follow pairs, not with the timeline.
+    follow pairs, not with the timeline.  Both sides of the join are written first, so that
+    adaptive execution can split the followers of a popular author.
     """
-    per_author = distinct_posts(posts).groupBy(F.col("username").alias("author")).agg(F.count(F.lit(1)).alias("n"))
-    others = followers.where(F.col("follower") != F.col("username"))
+    counts = distinct_posts(posts).groupBy(F.col("username").alias("author")).agg(F.count(F.lit(1)).alias("n"))
+    per_author = stored(counts, "post-counts")
+    others = stored(followers.where(F.col("follower") != F.col("username")).select("username", "follower"), "follow-pairs")
     via_follows = others.join(per_author, others["username"] == per_author["author"]).select(
         F.col("follower").alias("username"), "n"
     )

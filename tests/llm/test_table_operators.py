@@ -223,6 +223,21 @@ def test_texts_are_not_shuffled_for_their_terms(spark):
     assert moved and not any("text#" in columns for columns in moved)
 
 
+def test_sketches_are_worked_out_once_a_text(spark, monkeypatch):
+    plans = []
+
+    def stored(df, name):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return df
+
+    monkeypatch.setattr(personal_data, "stored", stored)
+    docs = documents(spark, ["ask ann at ann@example.org or +1 202 555 0100"])  # made up for this test
+    personal_data.disclosing_terms(docs, personal_data.find_identifiers(docs))
+    sketches = [line for line in plans[0].splitlines() if "sort_array" in line]
+    # In a generator it's a column of the text, not of each of its words near an identifier.
+    assert len(sketches) == 1 and "Generate inline" in sketches[0]
+
+
 def test_personal_data_in_an_empty_table(spark):
     assert personal_data.find_personal_data(documents(spark, []).limit(0)).count() == 0
 

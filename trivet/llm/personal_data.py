@@ -118,6 +118,15 @@ def _sketch(text: Column) -> Column:
     return F.xxhash64(F.slice(F.sort_array(F.transform(_words(text), lambda w: F.xxhash64(w))), 1, SKETCHED_WORDS))
 
 
+def _once(df: DataFrame, *columns: Column) -> DataFrame:
+    """Like ``select``, but works each column out once a row, whatever later steps filter or explode.
+
+    The columns come out of a generator, since Spark otherwise copies a column's expression into
+    filters on it, and works it out again for every row that an ``explode`` beside it gives.
+    """
+    return df.select(F.inline(F.array(F.struct(*columns))))
+
+
 def disclosing_terms(docs: DataFrame, found: DataFrame) -> DataFrame:
     """Terms that give a protected entity away: ``term, entity, share, bits``.
 
@@ -132,8 +141,9 @@ def disclosing_terms(docs: DataFrame, found: DataFrame) -> DataFrame:
         return F.transform(_words(F.concat(before, F.lit(" "), after)), lambda w: F.struct(match["value"].alias("entity"), w.alias("term")))
 
     # The empty word is near every entity, so its pairs count the documents of each.
-    held = found.select(matches.alias("m"), "text").where(F.size("m") > 0)
-    pairs = held.select(_sketch(F.col("text")).alias("sketch"), F.explode(F.array_distinct(F.flatten(F.transform("m", near)))).alias("pair"))
+    held = _once(found, matches.alias("m"), F.col("text")).where(F.size("m") > 0)
+    near_words = F.array_distinct(F.flatten(F.transform("m", near)))
+    pairs = _once(held, _sketch(F.col("text")).alias("sketch"), near_words.alias("pairs")).select("sketch", F.explode("pairs").alias("pair"))
     by_sketch = pairs.groupBy("pair.entity", "pair.term", "sketch").agg(F.count("*").alias("n"))
     counted = stored(
         by_sketch.groupBy("entity", "term").agg(F.sum("n").alias("together"), (F.sum("n") * F.sum("n") / F.sum(F.col("n") * F.col("n"))).alias("different")), "near-terms"
@@ -178,7 +188,8 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     else:
         texts = texts.join(F.broadcast(terms.withColumnRenamed("term", "_term")), "_term")
     pattern = F.concat(F.lit(r"(?i)(?u)(?<![\p{L}\p{N}])"), F.col("_term"), F.lit(r"(?![\p{L}\p{N}])"))
-    places = _with_matches(texts, "term", pattern, F.lit(True)).select(key.alias("_key"), F.explode("term").alias("place"))
+    placed = _once(_with_matches(texts, "term", pattern, F.lit(True)), key.alias("_key"), F.col("term"))
+    places = placed.select("_key", F.explode("term").alias("place"))
     # Copies of a text have the same places.
     spans = stored(places.groupBy("_key").agg(F.sort_array(F.collect_set("place")).alias("term")), "term-places")
     return found.withColumn("_key", key).join(spans, "_key", "left").drop("_key")

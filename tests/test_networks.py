@@ -8,6 +8,8 @@ import random
 import numpy as np
 import pytest
 
+from trivet import session
+from trivet.operators import ranks
 from trivet.operators.connected import components
 from trivet.operators.documents import bought_together
 from trivet.operators.feed import follow_suggestions, trending_words
@@ -85,6 +87,19 @@ def test_ranks_equal_exact_solution(spark):
     assert link_ranks(edges(spark, [("x", "x")], "string")).count() == 0
 
 
+def test_scores_are_not_broadcast_in_every_round(spark, monkeypatch):
+    rounds = []
+
+    def stored(df, name):
+        if name == "link-ranks":
+            rounds.append(df._jdf.queryExecution().executedPlan().toString())
+        return session.stored(df, name)
+
+    monkeypatch.setattr(ranks, "stored", stored)
+    link_ranks(edges(spark, [("a", "b"), ("b", "c"), ("c", "a"), ("d", "a")], "string"))
+    assert rounds and not any("Broadcast" in plan for plan in rounds)
+
+
 def test_suggestions_equal_plain_counts(spark):
     rng = random.Random(2)
     follows = [(f"u{rng.randrange(30)}", f"u{rng.randrange(30)}") for _ in range(150)] + [(f"u{i}", "hot") for i in range(30)]

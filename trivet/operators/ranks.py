@@ -20,7 +20,8 @@ def link_ranks(links: DataFrame, damping: float = 0.85, tolerance: float = TOLER
     links count once; self-loops and links with a null end are ignored, and no links give no rows.
 
     Every round joins the written links with the last scores and sums the parts by target on each
-    task before the shuffle, so a vertex that very many link to is no burden.  The rounds end when
+    task before the shuffle, so a vertex that very many link to is no burden.  The scores are never
+    broadcast, since that would collect them all on the driver in every round.  The rounds end when
     no score changed by more than ``tolerance`` of itself; a RuntimeError says if they don't.
     """
     pairs = stored(links.where("src != dst").select("src", "dst").distinct(), "links")
@@ -36,7 +37,7 @@ def link_ranks(links: DataFrame, damping: float = 0.85, tolerance: float = TOLER
         base = (1 - damping) / n + damping * lost / n
         sent = scores.where("part is not null").select(F.col("vertex").alias("src"), (damping * F.col("score") * F.col("part")).alias("gain"))
         nothing = F.lit(None).cast("double")
-        gains = pairs.join(sent, "src").select(F.col("dst").alias("vertex"), "gain", nothing.alias("part"), nothing.alias("old"))
+        gains = pairs.join(sent.hint("merge"), "src").select(F.col("dst").alias("vertex"), "gain", nothing.alias("part"), nothing.alias("old"))
         known = scores.select("vertex", F.lit(base).alias("gain"), "part", F.col("score").alias("old"))
         new = gains.unionByName(known).groupBy("vertex").agg(F.sum("gain").alias("score"), F.max("part").alias("part"), F.max("old").alias("old"))
         scores = stored(new, "link-ranks")

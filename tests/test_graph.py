@@ -222,3 +222,14 @@ def test_read_pairs_splits_at_first_tab(spark, tmp_path):
     (tmp_path / "p" / "part-0").write_text("1,2\tX\n3,4\tvalue\twith tab\n")
     got = rows(read_pairs(spark, str(tmp_path / "p")))
     assert got == [("1,2", "X"), ("3,4", "value\twith tab")]
+
+
+def test_pairs_of_a_hub_are_listed_by_several_tasks(spark):
+    pairs = [(0, i) for i in range(1, 60)] + [(1, 2), (1, 5), (1, 9), (3, 4)]
+    found = g.wedges(spark.createDataFrame(pairs, "src long, dst long"), block=8)
+    higher = {}
+    for a, b in pairs:
+        higher.setdefault(a, []).append(b)
+    expected = [(a, *two) for a, ids in higher.items() for two in itertools.combinations(sorted(ids), 2)]
+    assert sorted(map(tuple, found.collect())) == sorted(expected)
+    assert found.where("apex = 0").select(F.spark_partition_id()).distinct().count() > 4

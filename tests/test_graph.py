@@ -233,3 +233,10 @@ def test_pairs_of_a_hub_are_listed_by_several_tasks(spark):
     expected = [(a, *two) for a, ids in higher.items() for two in itertools.combinations(sorted(ids), 2)]
     assert sorted(map(tuple, found.collect())) == sorted(expected)
     assert found.where("apex = 0").select(F.spark_partition_id()).distinct().count() > 4
+
+
+def test_neighbour_lists_are_not_broadcast(spark):
+    pairs = [(f"i{a}", f"i{b}") for a in range(12) for b in range(a)]
+    inputs = g.TriangleInputs(spark.createDataFrame(pairs, "src string, dst string"))
+    assert "Broadcast" not in inputs.closing()._jdf.queryExecution().executedPlan().toString()
+    assert inputs.count().first().triangles == inputs.triangles().count() == 220

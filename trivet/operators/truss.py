@@ -13,10 +13,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trivet.operators.graph import TriangleInputs
-from trivet.session import stored
+from trivet.session import materialize, stored
 
 EDGE = ["src", "dst"]
-TRIANGLE = ["a", "b", "c"]
 
 
 def _supported(members: DataFrame, held: DataFrame) -> DataFrame:
@@ -27,7 +26,7 @@ def _supported(members: DataFrame, held: DataFrame) -> DataFrame:
     edge of very many triangles is one short list.
     """
     edge = F.struct("held", *EDGE)
-    triangles = members.join(held, EDGE).groupBy(*TRIANGLE).agg(F.sort_array(F.collect_list(edge)).alias("e"))
+    triangles = members.join(held.hint("merge"), EDGE).groupBy("triangle").agg(F.sort_array(F.collect_list(edge)).alias("e"))
     e, weaker = F.col("e"), (1, 0, 0)  # the weakest edge meets the second, the others meet the weakest
     each = F.array(*(F.struct(e[i]["src"].alias("src"), e[i]["dst"].alias("dst"), e[w]["held"].alias("by")) for i, w in enumerate(weaker)))
     support = triangles.select(F.inline(each))
@@ -40,13 +39,16 @@ def truss_numbers(edges: DataFrame) -> DataFrame:
     """``(src, dst, truss)`` for each undirected edge, lower id first; self-loops are dropped.
 
     ``truss`` is the largest ``k`` for which the edge is in a set of edges that each lie in ``k - 2``
-    triangles within the set; an edge in no triangle has 2.  Triangles are listed once and
-    written, as is every round's result.
+    triangles within the set; an edge in no triangle has 2.  Triangles are listed once, numbered and
+    written by edge, so that no round has to shuffle or sort them to look up their edges.
     """
     inputs = TriangleInputs(edges)
-    a, b, c = (F.col(name) for name in TRIANGLE)
+    a, b, c = map(F.col, "abc")
     sides = F.array(*(F.struct(x.alias("src"), y.alias("dst")) for x, y in ((a, b), (a, c), (b, c))))
-    members = stored(inputs.triangles().select(*TRIANGLE, F.inline(sides)), "triangle-edges")
+    numbered = inputs.triangles().select(F.monotonically_increasing_id().alias("triangle"), sides.alias("sides"))
+    tasks = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = numbered.select("triangle", F.inline("sides")).repartition(tasks, *EDGE)
+    members = materialize(dealt.sortWithinPartitions(*EDGE))
     held, before = stored(members.groupBy(*EDGE).agg(F.count("*").alias("held")), "held-edges"), None
     while (total := held.agg(F.sum("held")).first()[0]) != before:
         held, before = stored(_supported(members, held), "held-edges"), total

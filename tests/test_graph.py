@@ -226,12 +226,14 @@ def test_read_pairs_splits_at_first_tab(spark, tmp_path):
 
 def test_pairs_of_a_hub_are_listed_by_several_tasks(spark):
     pairs = [(0, i) for i in range(1, 60)] + [(1, 2), (1, 5), (1, 9), (3, 4)]
-    found = g.wedges(spark.createDataFrame(pairs, "src long, dst long"), block=8)
+    oriented = spark.createDataFrame(pairs, "src long, dst long")
+    found = g.wedges(oriented, block=8)
     higher = {}
     for a, b in pairs:
         higher.setdefault(a, []).append(b)
     expected = [(a, *two) for a, ids in higher.items() for two in itertools.combinations(sorted(ids), 2)]
     assert sorted(map(tuple, found.collect())) == sorted(expected)
+    assert sorted(map(tuple, g.wedges(oriented, block=1).collect())) == sorted(expected)  # some blocks are empty
     assert found.where("apex = 0").select(F.spark_partition_id()).distinct().count() > 4
 
 

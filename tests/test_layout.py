@@ -85,3 +85,9 @@ def test_last_value_before_each_row(spark):
 def test_numbers_in_plain_decimal(spark, number, text):
     df = spark.createDataFrame([([(number, 'a "1.0E7"')], number)], "items array<struct<price:double,title:string>>, total double")
     assert df.select(encode_record(df)).first()[0] == f'{{"items":[{{"price":{text},"title":"a \\"1.0E7\\""}}],"total":{text}}}'
+
+
+def test_keyed_files_are_packed_well(spark, tmp_path):
+    write_keyed(hot_rows(spark), str(tmp_path / "t"), ["name"], [F.desc("id")])
+    files = list((tmp_path / "t").glob("*.parquet"))
+    assert files and all(".zstd." in f.name for f in files)

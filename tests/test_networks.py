@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from trivet import session
-from trivet.operators import ranks
+from trivet.operators import ranks, truss
 from trivet.operators.connected import components
 from trivet.operators.documents import bought_together
 from trivet.operators.feed import follow_suggestions, trending_words
@@ -68,6 +68,18 @@ def test_truss_numbers_equal_peeling(spark):
     assert [tuple(r) for r in truss_numbers(edges(spark, [(2, 1)])).collect()] == [(1, 2, 2)]
 
 
+def test_truss_rounds_do_not_broadcast_edges(spark, monkeypatch):
+    rounds = []
+
+    def stored(df, name):
+        rounds.append(df._jdf.queryExecution().executedPlan().toString())
+        return session.stored(df, name)
+
+    monkeypatch.setattr(truss, "stored", stored)
+    truss_numbers(edges(spark, list(itertools.combinations(range(5), 2))))
+    assert len(rounds) > 1 and not any("Broadcast" in plan for plan in rounds)
+
+
 def test_ranks_equal_exact_solution(spark):
     rng = random.Random(9)
     links = [(f"u{rng.randrange(40)}", f"u{min(rng.randrange(60), rng.randrange(60))}") for _ in range(200)]

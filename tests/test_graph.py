@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from conftest import rows
 from trivet.operators import graph as g
 from trivet.plans.graph_jobs import count_triangles_in_files
-from trivet.session import stored
+from trivet.session import setting, stored
 from trivet.sources.text import number_lines, read_lines, read_pairs
 
 # The eight-line graph: a reversed edge (6,1) and a reversed repeat (2,1).
@@ -242,3 +242,18 @@ def test_neighbour_lists_are_not_broadcast(spark):
     inputs = g.TriangleInputs(spark.createDataFrame(pairs, "src string, dst string"))
     assert "Broadcast" not in inputs.closing()._jdf.queryExecution().executedPlan().toString()
     assert inputs.count().first().triangles == inputs.triangles().count() == 220
+
+
+def test_neighbour_lists_are_sent_once_to_a_pair_of_blocks(spark):
+    pairs = [(a, b) for a in range(30) for b in range(a + 1, 30) if (a * b) % 3 != 1]
+    oriented = spark.createDataFrame(pairs, "u long, v long")
+    joined = set(pairs)
+    expected = sorted(t for t in itertools.combinations(range(30), 3) if joined >= set(itertools.combinations(t, 2)))
+    for blocks in (1, 3, 8):
+        with setting(spark, g.SHARED_KEY, "false"):
+            closing = g._closing(oriented, blocks)
+            plan = closing._jdf.queryExecution().executedPlan().toString()
+            found = closing.select("u", "v", F.explode("common").alias("w")).collect()
+        # The lists are spread over their vertices after the shuffle, not before it.
+        assert plan.count("Exchange") == 2 and "ENSURE_REQUIREMENTS" not in plan
+        assert sorted(map(tuple, found)) == expected
